@@ -20,11 +20,13 @@ from tickwise.streaming.replaying import replay_batch_fn, run_until_drained
 
 
 def pacing_stream(spark: SparkSession, folder: str, controller: str, run: str | None = None,
-                  stop_after_batches: int | None = None) -> DataFrame:
+                  stop_after_batches: int | None = None, stream_folder: str | None = None,
+                  files_per_batch: int | None = None) -> DataFrame:
     """Drive a pacing controller ('bwk' or 'pid') from consumption slots read as a stream.
 
     ``run`` names the folder holding the landing table, state table and checkpoint, so a
-    second call with the same ``run`` resumes the same stream.
+    second call with the same ``run`` resumes the same stream. The stream reads
+    ``consumption`` from ``stream_folder`` (default: ``folder``).
     """
     plan_name, prior_name, schema, fn = {
         "bwk": ("allocation_plan", "bwk_prior", schemas.BWK_STATE, replay.bwk_replay),
@@ -36,7 +38,8 @@ def pacing_stream(spark: SparkSession, folder: str, controller: str, run: str |
         f"{run}/landed", f"{run}/state", schemas.CONSUMPTION, schema, clock.slot_tick,
         table(spark, folder, prior_name),
         lambda cons, ticks, seed: fn(plan, config, cons, seed, ticks))
-    run_until_drained(stream_table(spark, folder, "consumption"), process, f"{run}/checkpoint", stop_after_batches)
+    source = stream_table(spark, stream_folder or folder, "consumption", files_per_batch)
+    run_until_drained(source, process, f"{run}/checkpoint", stop_after_batches)
     return read_state(spark, f"{run}/state", schema)
 
 
@@ -51,7 +54,8 @@ def pid_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_stream(spark: SparkSession, folder: str, run: str | None = None,
-                 stop_after_batches: int | None = None) -> DataFrame:
+                 stop_after_batches: int | None = None, stream_folder: str | None = None,
+                 files_per_batch: int | None = None) -> DataFrame:
     """Click-model updates as feedback batches stream in; rows with unusable features are
     quarantined per micro-batch."""
     run = run or run_folder(spark, "linucb_stream")
@@ -65,7 +69,8 @@ def model_stream(spark: SparkSession, folder: str, run: str | None = None,
     process = replay_batch_fn(
         f"{run}/landed", f"{run}/state", schemas.FEEDBACK, schemas.MODEL_STATE, lambda: F.col("ts"), prior,
         lambda fb, ticks, seed: replay.linucb_replay(catalog, fb, seed, ticks), quarantine)
-    run_until_drained(stream_table(spark, folder, "feedback"), process, f"{run}/checkpoint", stop_after_batches)
+    source = stream_table(spark, stream_folder or folder, "feedback", files_per_batch)
+    run_until_drained(source, process, f"{run}/checkpoint", stop_after_batches)
     return read_state(spark, f"{run}/state", schemas.MODEL_STATE)
 
 
@@ -75,26 +80,24 @@ def linucb_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def click_counts_stream(spark: SparkSession, folder: str, run: str | None = None,
-                        stop_after_batches: int | None = None) -> DataFrame:
+                        stop_after_batches: int | None = None, stream_folder: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
     """Running distinct impressions and clicks per template from streamed feedback."""
     run = run or run_folder(spark, "click_counts_stream")
-    counts = monitors.click_counts(stream_table(spark, folder, "feedback"))
-    q = (counts.writeStream.outputMode("complete").foreachBatch(monitors.overwrite_result(f"{run}/result"))
-         .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
-    if stop_after_batches is None:
-        q.awaitTermination()
-    else:
-        q.processAllAvailable()
-        q.stop()
+    counts = monitors.click_counts(stream_table(spark, stream_folder or folder, "feedback", files_per_batch))
+    run_until_drained(counts, monitors.overwrite_result(f"{run}/result"), f"{run}/checkpoint", stop_after_batches,
+                      output_mode="complete")
     return spark.read.parquet(f"{run}/result").select("template_id", "impressions", "clicks")
 
 
 def exhaustion_alert_stream(spark: SparkSession, folder: str, run: str | None = None,
-                            stop_after_batches: int | None = None) -> DataFrame:
+                            stop_after_batches: int | None = None, stream_folder: str | None = None,
+                            files_per_batch: int | None = None) -> DataFrame:
     """Alerts, once each, when a campaign-segment reaches its day cap in streamed consumption."""
     run = run or run_folder(spark, "exhaustion_alert_stream")
     process = monitors.exhaustion_alerts_fn(table(spark, folder, "allocation_plan"),
                                             table(spark, folder, "segment_config"), f"{run}/landed",
                                             f"{run}/alerts", schemas.CONSUMPTION)
-    run_until_drained(stream_table(spark, folder, "consumption"), process, f"{run}/checkpoint", stop_after_batches)
+    source = stream_table(spark, stream_folder or folder, "consumption", files_per_batch)
+    run_until_drained(source, process, f"{run}/checkpoint", stop_after_batches)
     return read_state(spark, f"{run}/alerts", monitors.ALERT_SCHEMA).drop("epoch")

@@ -59,8 +59,8 @@ def replay_batch_fn(land_path: str, state_path: str, schema: T.StructType, state
     return process
 
 
-def run_until_drained(stream: DataFrame, process, checkpoint: str, stop_after_batches: int | None = None
-                      ) -> StreamingQuery:
+def run_until_drained(stream: DataFrame, process, checkpoint: str, stop_after_batches: int | None = None,
+                      output_mode: str = "append") -> StreamingQuery:
     """Run a ``foreachBatch`` stream over everything available now, then stop.
 
     ``stop_after_batches`` stops early after that many batches, as a crash would; running
@@ -72,8 +72,8 @@ def run_until_drained(stream: DataFrame, process, checkpoint: str, stop_after_ba
         process(batch, epoch_id)
         done["n"] += 1
 
-    q = (stream.writeStream.foreachBatch(counted).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+    q = (stream.writeStream.outputMode(output_mode).foreachBatch(counted)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     if stop_after_batches is None:
         q.awaitTermination()
     else:
