@@ -256,3 +256,101 @@ def model_high_dim(spark: SparkSession, folder: str, tick: str | None = None) ->
     models = embed_models(_models(spark, folder))
     return ticks.linucb_update(table(spark, folder, "template_catalog"), table(spark, folder, "feedback"), models,
                                tick, design=ridge.quadratic_design, d=HIGH_DIM)
+
+
+# Reference SQL (DuckDB, input tables registered as views under their names) for the jobs
+# above whose result plain SQL can state; the tests compare each job with its SQL.
+
+PARSED_FEEDBACK_SQL = r"""
+SELECT *, CASE WHEN len(parts) = 2
+                AND regexp_full_match(parts[1], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+                AND regexp_full_match(parts[2], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+           THEN [CAST(parts[1] AS DOUBLE), CAST(parts[2] AS DOUBLE)] END AS f
+FROM (SELECT *, list_transform(string_split(regexp_replace(regexp_replace(feature, '^\s+|\s+$', '', 'g'),
+                                                           '^\[(.*)\]$', '\1', 's'), ','),
+                               lambda p: regexp_replace(p, '^\s+|\s+$', '', 'g')) AS parts
+      FROM feedback)
+"""
+
+ARM_CATALOG_SQL = """
+SELECT DISTINCT ts, m || ':' || s AS template_id
+FROM (SELECT ts, unnest(string_split(main_template_infor, ',')) AS m, sub_template_infor
+      FROM template_catalog WHERE id = 0) x, unnest(string_split(x.sub_template_infor, ',')) AS u(s)
+UNION SELECT DISTINCT ts, 'ALL' FROM template_catalog
+"""
+
+FEEDBACK_DEDUP_SQL = """
+SELECT impression_id, f.template_id, f.feature, f.is_clicked, f.event_time, f.ts AS first_ts, copies
+FROM (SELECT impression_id, arg_min({'template_id': template_id, 'feature': feature, 'is_clicked': is_clicked,
+                                    'event_time': event_time, 'ts': ts}, ts) AS f, count(*) AS copies
+      FROM feedback GROUP BY impression_id)
+"""
+
+LATE_FEEDBACK_SQL = """
+SELECT ts, count(*) AS rows,
+       count(*) FILTER (WHERE event_time < strptime(ts, '%Y%m%d%H%M%S') - INTERVAL 1 HOUR) AS late,
+       max(epoch_us(strptime(ts, '%Y%m%d%H%M%S')) - epoch_us(event_time)) / 3.6e9 AS max_delay_hours
+FROM feedback GROUP BY ts
+"""
+
+ARM_CLICK_RATES_SQL = f"""
+SELECT template_id, strftime(event_time, '%Y%m%d') AS day, count(*) AS impressions,
+       count(*) FILTER (WHERE is_clicked = 1) AS clicks,
+       count(*) FILTER (WHERE is_clicked = 1) / count(*) AS ctr
+FROM ({FEEDBACK_DEDUP_SQL}) GROUP BY ALL
+"""
+
+UNCATALOGUED_FEEDBACK_SQL = f"""
+SELECT template_id, count(*) AS rows, count(DISTINCT ts) AS batches
+FROM feedback f
+WHERE NOT EXISTS (SELECT 1 FROM ({ARM_CATALOG_SQL}) a WHERE a.ts = f.ts AND a.template_id = f.template_id)
+GROUP BY template_id
+"""
+
+CATALOG_CHANGES_SQL = f"""
+WITH t AS (SELECT ts, row_number() OVER (ORDER BY ts) AS idx FROM (SELECT DISTINCT ts FROM template_catalog)),
+a AS (SELECT t.idx, a.template_id FROM ({ARM_CATALOG_SQL}) a JOIN t USING (ts) WHERE a.template_id <> 'ALL'),
+c AS (SELECT coalesce(cur.idx, prev.idx + 1) AS idx, coalesce(cur.template_id, prev.template_id) AS template_id,
+             CASE WHEN prev.template_id IS NULL THEN 'added' ELSE 'removed' END AS change
+      FROM a cur FULL JOIN a prev ON cur.template_id = prev.template_id AND cur.idx = prev.idx + 1
+      WHERE cur.template_id IS NULL OR prev.template_id IS NULL)
+SELECT t.ts, c.template_id, c.change FROM c JOIN t USING (idx) WHERE c.idx > 1
+"""
+
+GROUP_VECTOR_SUM_SQL = f"""
+SELECT template_id, count(*) AS n, sum(f[1]) AS sum_f1, sum(f[2]) AS sum_f2
+FROM ({PARSED_FEEDBACK_SQL}) WHERE f IS NOT NULL GROUP BY template_id
+"""
+
+ARM_SUMS_SQL = f"""
+SELECT template_id,
+       [count(*), sum(f[1]), sum(f[2]), sum(f[1]), sum(f[1] * f[1]), sum(f[1] * f[2]),
+        sum(f[2]), sum(f[1] * f[2]), sum(f[2] * f[2])]::DOUBLE[] AS gram,
+       [sum(r), sum(r * f[1]), sum(r * f[2])]::DOUBLE[] AS b
+FROM (SELECT *, CASE WHEN is_clicked = 1 THEN 1.0 ELSE 0.0 END AS r FROM ({PARSED_FEEDBACK_SQL}) WHERE f IS NOT NULL)
+GROUP BY template_id
+"""
+
+ARM_GRAM_SQL = f"SELECT template_id, gram FROM ({ARM_SUMS_SQL})"
+
+ARM_REWARD_SUM_SQL = f"SELECT template_id, b FROM ({ARM_SUMS_SQL})"
+
+POOLED_STATS_SQL = f"""
+WITH s AS ({ARM_SUMS_SQL})
+SELECT 'ALL' AS template_id,
+       [sum(gram[1]), sum(gram[2]), sum(gram[3]), sum(gram[4]), sum(gram[5]), sum(gram[6]), sum(gram[7]),
+        sum(gram[8]), sum(gram[9])] AS gram,
+       [sum(b[1]), sum(b[2]), sum(b[3])] AS b
+FROM s
+"""
+
+IDENTITY_PRIORS_SQL = f"""
+SELECT DISTINCT template_id, [1.0, 0.0, 0.0, 0.0, 1.0, 0.0, 0.0, 0.0, 1.0] AS param_a,
+       [1.0, 0.0, 0.0, 0.0, 1.0, 0.0, 0.0, 0.0, 1.0] AS param_ani, [0.0, 0.0, 0.0] AS param_b,
+       [0.0, 0.0, 0.0] AS param_theta
+FROM ({ARM_CATALOG_SQL})
+"""
+
+APPROX_DISTINCT_IMPRESSIONS_SQL = """
+SELECT ts, count(*) AS rows, count(DISTINCT impression_id) AS distinct_impressions FROM feedback GROUP BY ts
+"""

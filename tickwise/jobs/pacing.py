@@ -246,3 +246,139 @@ def consumption_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Every 15-minute slot of the consumption span with its row count; empty slots flagged."""
     cons = table(spark, folder, "consumption")
     return quality.consumption_gaps(cons, replay.consumption_span_ticks(cons))
+
+
+# Reference SQL (DuckDB, input tables registered as views under their names) for the jobs
+# above whose result plain SQL can state; the tests compare each job with its SQL.
+
+SEGMENTS_SQL = """
+SELECT CAST(trim(split_part(rec, ':', 1)) AS BIGINT) AS iscons,
+       CAST(trim(split_part(rec, ':', 2)) AS DOUBLE) AS kp,
+       CAST(trim(split_part(rec, ':', 3)) AS DOUBLE) AS kd,
+       CAST(trim(split_part(rec, ':', 4)) AS DOUBLE) AS dual0,
+       CAST(trim(split_part(rec, ':', 5)) AS DOUBLE) AS divisor
+FROM (SELECT trim(unnest(string_split(config, ','))) AS rec FROM segment_config)
+"""
+
+READ_SLOT_SQL = """
+SELECT job_id, iscons, consumed_uv_num, ds, hh, mm FROM consumption
+WHERE ds = '20240311' AND hh = 16 AND mm = 0
+"""
+
+LATEST_SNAPSHOT_SQL = """
+SELECT * FROM bwk_prior WHERE ts = (SELECT max(ts) FROM bwk_prior)
+"""
+
+ACTIVE_JOB_COUNT_SQL = """
+SELECT ds, count(DISTINCT job_id) AS jobs FROM allocation_plan GROUP BY ds
+"""
+
+SEGMENT_TARGETS_SQL = f"""
+WITH s AS ({SEGMENTS_SQL})
+SELECT p.job_id, p.ds, p.hh, p.mm, s.iscons,
+       CAST(ceil(p.target_num / s.divisor) AS BIGINT) AS target,
+       CAST(ceil(p.num / s.divisor) AS BIGINT) AS cap
+FROM allocation_plan p, s
+"""
+
+TICK_CLOCK_SQL = """
+WITH t AS (
+  SELECT DISTINCT ds || lpad(CAST(hh AS VARCHAR), 2, '0') || lpad(CAST(mm AS VARCHAR), 2, '0') || '00' AS tick
+  FROM consumption),
+l AS (
+  SELECT tick, timezone('America/Los_Angeles', timezone('Etc/GMT-8', strptime(tick, '%Y%m%d%H%M%S'))) AS lt FROM t)
+SELECT tick, lt AS local_time, strftime(lt - INTERVAL 2 DAY, '%Y%m%d') AS plan_ds,
+       CAST(hour(lt) AS INTEGER) AS local_hh, CAST(minute(lt) AS INTEGER) AS local_mm,
+       hour(lt) = 0 AND minute(lt) = 0 AS midnight
+FROM l
+"""
+
+BWK_UPDATE_SQL = f"""
+WITH s AS ({SEGMENTS_SQL}),
+k AS (
+  SELECT tk, timezone('America/Los_Angeles', timezone('Etc/GMT-8', strptime(tk, '%Y%m%d%H%M%S'))) AS lt
+  FROM (SELECT strftime(strptime(max(ts), '%Y%m%d%H%M%S') + INTERVAL 15 MINUTE, '%Y%m%d%H%M%S') AS tk
+        FROM bwk_prior)),
+c AS (SELECT k.*, strftime(lt - INTERVAL 2 DAY, '%Y%m%d') AS d, hour(lt) = 0 AND minute(lt) = 0 AS mid FROM k),
+n AS (SELECT count(DISTINCT job_id) AS n FROM allocation_plan, c WHERE ds = c.d),
+g AS (
+  SELECT p.job_id, s.iscons, CAST(ceil(p.target_num / s.divisor) AS BIGINT) AS target,
+         CAST(ceil(p.num / s.divisor) AS BIGINT) AS cap, coalesce(b.consumed_uv_num, 0) AS consumed
+  FROM allocation_plan p CROSS JOIN s CROSS JOIN c
+  LEFT JOIN consumption b ON b.job_id = p.job_id AND b.iscons = s.iscons
+       AND b.ds = substr(c.tk, 1, 8) AND b.hh = CAST(substr(c.tk, 9, 2) AS INTEGER)
+       AND b.mm = CAST(substr(c.tk, 11, 2) AS INTEGER)
+  WHERE p.ds = c.d AND p.hh = 23 AND p.mm = 45),
+e AS (
+  SELECT g.*, target - consumed AS gap, coalesce(consumed >= cap, false) AS exhausted,
+         CASE WHEN target - consumed IS NULL OR target - consumed <= 0 THEN 0.0
+              ELSE coalesce(sqrt(ln(n.n) / (target - consumed)), 0.0) END AS epsilon
+  FROM g, n),
+prev AS (SELECT * FROM bwk_prior WHERE ts = (SELECT max(ts) FROM bwk_prior, c WHERE ts < c.tk)),
+th AS (
+  SELECT e.*, CASE WHEN e.exhausted THEN 0.0 WHEN c.mid THEN 1.0 / (1 + e.epsilon)
+                   ELSE coalesce(prev.theta, 1.0) / (1 + e.epsilon) END AS theta, c.tk
+  FROM e CROSS JOIN c LEFT JOIN prev ON prev.job_id = e.job_id AND prev.iscons = e.iscons)
+SELECT job_id, gap AS need_sent_cnt, theta, epsilon,
+       CASE WHEN exhausted THEN 1.0 WHEN theta = 1 THEN NULL ELSE 1.0 / (1 - theta) END AS dual,
+       iscons, tk AS ts
+FROM th
+"""
+
+PLAN_VALIDATE_SQL = """
+WITH p AS (
+  SELECT 'allocation_plan' AS plan, * FROM allocation_plan
+  UNION ALL SELECT 'pacing_plan', * FROM pacing_plan),
+d AS (SELECT plan, job_id, target_num, num, ds, hh, mm, count(*) AS c FROM p GROUP BY ALL)
+SELECT plan, job_id, ds, count(DISTINCT (hh, mm)) AS slots, sum(c) - count(*) AS repeated,
+       coalesce(sum(CASE WHEN target_num IS NULL THEN c END), 0) AS null_target,
+       coalesce(sum(CASE WHEN num IS NULL THEN c END), 0) AS null_num,
+       bool_or(hh = 23 AND mm = 45) AS has_last_slot, max(num) AS cap,
+       max(CASE WHEN hh = 23 AND mm = 45 THEN target_num END) AS final_target
+FROM d GROUP BY plan, job_id, ds
+"""
+
+CONSUMPTION_VALIDATE_SQL = """
+WITH s AS (
+  SELECT job_id, iscons, ds, hh, mm, count(*) AS copies, max(consumed_uv_num) AS consumed,
+         strptime(ds || lpad(CAST(hh AS VARCHAR), 2, '0') || lpad(CAST(mm AS VARCHAR), 2, '0'), '%Y%m%d%H%M') AS t
+  FROM consumption GROUP BY job_id, iscons, ds, hh, mm),
+l AS (SELECT s.*, strftime(timezone('America/Los_Angeles', timezone('Etc/GMT-8', t)), '%Y%m%d') AS day FROM s),
+w AS (
+  SELECT l.*, last_value(consumed IGNORE NULLS) OVER (
+      PARTITION BY job_id, iscons, day ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_consumed
+  FROM l)
+SELECT job_id, iscons, ds, hh, mm, copies, consumed, prev_consumed,
+       coalesce(consumed < prev_consumed, false) AS backwards,
+       job_id IN (SELECT job_id FROM allocation_plan) AS planned
+FROM w
+"""
+
+CONSUMPTION_GAPS_SQL = """
+WITH t AS (SELECT strptime(ds || lpad(CAST(hh AS VARCHAR), 2, '0') || lpad(CAST(mm AS VARCHAR), 2, '0'), '%Y%m%d%H%M') AS t
+           FROM consumption),
+r AS (SELECT unnest(generate_series(min(t), max(t), INTERVAL 15 MINUTE)) AS t FROM t),
+c AS (SELECT t, count(*) AS rows FROM t GROUP BY t)
+SELECT strftime(r.t, '%Y%m%d%H%M%S') AS tick, coalesce(c.rows, 0) AS rows, coalesce(c.rows, 0) = 0 AS missing
+FROM r LEFT JOIN c USING (t)
+"""
+
+PACING_DAILY_SUMMARY_SQL = f"""
+WITH s AS ({SEGMENTS_SQL}),
+p AS (SELECT job_id, ds, max(target_num) AS target_num, max(num) AS num FROM allocation_plan
+      WHERE hh = 23 AND mm = 45 GROUP BY job_id, ds),
+t AS (SELECT p.job_id, s.iscons, strftime(strptime(p.ds, '%Y%m%d') + INTERVAL 2 DAY, '%Y%m%d') AS pacing_day,
+             CAST(ceil(p.target_num / s.divisor) AS BIGINT) AS target, CAST(ceil(p.num / s.divisor) AS BIGINT) AS cap
+      FROM p, s),
+c AS (SELECT job_id, iscons, consumed_uv_num,
+             strftime(timezone('America/Los_Angeles', timezone('Etc/GMT-8', strptime(
+               ds || lpad(CAST(hh AS VARCHAR), 2, '0') || lpad(CAST(mm AS VARCHAR), 2, '0'), '%Y%m%d%H%M'))), '%Y%m%d')
+               AS pacing_day
+      FROM consumption),
+d AS (SELECT job_id, iscons, pacing_day, max(consumed_uv_num) AS delivered FROM c GROUP BY ALL),
+span AS (SELECT min(pacing_day) AS lo, max(pacing_day) AS hi FROM c)
+SELECT t.job_id, t.iscons, t.pacing_day, t.target, t.cap, coalesce(d.delivered, 0) AS delivered,
+       CASE WHEN t.cap IS NULL OR t.cap = 0 THEN NULL ELSE coalesce(d.delivered, 0) / t.cap END AS fill
+FROM t CROSS JOIN span LEFT JOIN d USING (job_id, iscons, pacing_day)
+WHERE t.pacing_day BETWEEN span.lo AND span.hi
+"""
