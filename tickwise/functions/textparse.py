@@ -43,9 +43,22 @@ def parse_numbers(text, size: int) -> Column:
     return F.when(ok, F.transform(parts, lambda p: p.cast("double")))
 
 
+_NUM = r"([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)"
+# A whole two-number feature: optional white space, then either "[a, b]" or "a, b", with
+# white space allowed around each number. Groups 1-2 hold the bracketed form, 3-4 the bare one.
+PAIR_PATTERN = (r"^\s*(?:\[\s*" + _NUM + r"\s*,\s*" + _NUM + r"\s*\]|" + _NUM + r"\s*,\s*" + _NUM + r")\s*$")
+
+
 def parse_feature(text) -> Column:
-    """The two context numbers of a feedback feature, as ``array<double>`` or NULL."""
-    return parse_numbers(text, 2)
+    """The two context numbers of a feedback feature, as ``array<double>`` or NULL.
+
+    Same rule as ``parse_numbers(text, 2)``, written as one anchored pattern so that the
+    hot path over every impression is a match test and one rewrite to ``a;b``, both in
+    generated code, instead of per-element lambdas.
+    """
+    t = _col(text)
+    pair = F.split(F.regexp_replace(t, PAIR_PATTERN, "$1$3;$2$4"), ";")
+    return F.when(t.rlike(PAIR_PATTERN), F.array(pair[0].cast("double"), pair[1].cast("double")))
 
 
 def segment_records(config) -> Column:

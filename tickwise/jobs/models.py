@@ -11,7 +11,7 @@ from tickwise import schemas
 from tickwise.jobs.common import model_tick, table
 from tickwise.operators import interchange, quality, ridge
 from tickwise.plans import replay, reports, scoring, ticks
-from tickwise.session import run_folder
+from tickwise.session import materialize, run_folder
 from tickwise.sources.snapshots import latest_snapshot, read_state, write_snapshot, write_snapshots
 
 # Dimension and design of the richer-context model: [1, f1, f2, f1^2, f1 f2, f2^2].
@@ -193,16 +193,16 @@ def linucb_update(spark: SparkSession, folder: str, tick: str | None = None) ->
 
 
 def _replayed(spark, folder) -> DataFrame:
-    path = run_folder(spark, "linucb_replay")
-    hist = replay.linucb_replay(table(spark, folder, "template_catalog"), table(spark, folder, "feedback"),
-                                _models(spark, folder))
-    write_snapshots(hist, path)
-    return read_state(spark, path, schemas.MODEL_STATE)
+    """The replayed model history, checkpointed so that its plan runs once."""
+    return materialize(replay.linucb_replay(table(spark, folder, "template_catalog"),
+                                            table(spark, folder, "feedback"), _models(spark, folder)))
 
 
 def linucb_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Model history for every feedback batch tick, one snapshot per tick."""
-    return _replayed(spark, folder)
+    """Model history for every feedback batch tick, written as one snapshot per tick."""
+    hist = _replayed(spark, folder)
+    write_snapshots(hist, run_folder(spark, "linucb_replay"))
+    return hist
 
 
 def model_drift(spark: SparkSession, folder: str) -> DataFrame:

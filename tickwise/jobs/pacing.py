@@ -12,7 +12,7 @@ from tickwise.functions import clock
 from tickwise.jobs.common import pacing_tick, table
 from tickwise.operators import pacing, quality
 from tickwise.plans import replay, reports, ticks
-from tickwise.session import run_folder
+from tickwise.session import materialize, run_folder
 from tickwise.sources.snapshots import latest_snapshot as newest_before
 from tickwise.sources.snapshots import read_state, write_snapshot, write_snapshots
 
@@ -159,34 +159,38 @@ def _tick_caps(spark, folder, tick) -> DataFrame:
             .join(p.groupBy(*pacing.KEY).agg(F.max("cap").alias("pid_cap")), pacing.KEY, "full"))
 
 
-def _replay_job(spark, folder, name, plan_name, prior_name, schema, run, first=None, last=None) -> DataFrame:
+def _history(spark, folder, plan_name, prior_name, run, first=None, last=None) -> DataFrame:
+    """A replayed state history, checkpointed so that its window plan runs once."""
     plan, config, cons = _inputs(spark, folder, plan_name)
     ticks_df = replay.consumption_span_ticks(cons, first, last)
-    path = run_folder(spark, name)
-    write_snapshots(run(plan, config, cons, table(spark, folder, prior_name), ticks_df), path)
-    return read_state(spark, path, schema)
+    return materialize(run(plan, config, cons, table(spark, folder, prior_name), ticks_df))
+
+
+def _replay_job(spark, folder, name, plan_name, prior_name, run, first=None, last=None) -> DataFrame:
+    hist = _history(spark, folder, plan_name, prior_name, run, first, last)
+    write_snapshots(hist, run_folder(spark, name))
+    return hist
 
 
 def bwk_replay(spark: SparkSession, folder: str, first: str | None = None, last: str | None = None) -> DataFrame:
     """BwK state history for every 15-minute tick of the consumption span, one snapshot per tick."""
-    return _replay_job(spark, folder, "bwk_replay", "allocation_plan", "bwk_prior", schemas.BWK_STATE,
-                       replay.bwk_replay, first, last)
+    return _replay_job(spark, folder, "bwk_replay", "allocation_plan", "bwk_prior", replay.bwk_replay, first, last)
 
 
 def pid_replay(spark: SparkSession, folder: str, first: str | None = None, last: str | None = None) -> DataFrame:
     """PID state history for every 15-minute tick of the consumption span, one snapshot per tick."""
-    return _replay_job(spark, folder, "pid_replay", "pacing_plan", "pid_prior", schemas.PID_STATE,
-                       replay.pid_replay, first, last)
+    return _replay_job(spark, folder, "pid_replay", "pacing_plan", "pid_prior", replay.pid_replay, first, last)
 
 
 def controller_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """BwK and PID duals side by side for every replayed tick."""
-    return reports.controller_comparison(bwk_replay(spark, folder), pid_replay(spark, folder))
+    return reports.controller_comparison(_history(spark, folder, "allocation_plan", "bwk_prior", replay.bwk_replay),
+                                         _history(spark, folder, "pacing_plan", "pid_prior", replay.pid_replay))
 
 
 def dual_daily_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Range and average of the replayed BwK dual per campaign, segment and pacing day."""
-    return reports.dual_daily_profile(bwk_replay(spark, folder))
+    return reports.dual_daily_profile(_history(spark, folder, "allocation_plan", "bwk_prior", replay.bwk_replay))
 
 
 def exhaustion_times(spark: SparkSession, folder: str) -> DataFrame:

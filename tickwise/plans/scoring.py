@@ -2,64 +2,96 @@
 policy that picks the best-scoring template.
 
 For an impression with context x = [1, f1, f2] and an arm with model (theta, A^-1),
-the LinUCB score is x' theta + alpha sqrt(x' A^-1 x). The arms of one tick are packed
-into a single sorted array (bounded by the size of the catalogue offer), so every
-impression is scored against all of them inside one row with higher-order functions:
-no impression x arm rows are ever materialised or shuffled.
+the LinUCB score is x' theta + alpha sqrt(x' A^-1 x). Every impression of a batch is
+scored against every arm of the model it is served with, which is dense arithmetic on
+an impressions x arms block: it runs vectorised in NumPy, one block per group of a
+``cogroup`` of the batch's impressions with the batch's models. A batch is split into
+salted buckets of bounded size (the bucket count comes from the batch's own row count),
+and its models -- one row per arm on offer -- are replicated to each bucket, so a batch
+holding a large share of all impressions is spread over many tasks.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions import linalg
 from tickwise.operators import quality, ridge
 
-# Largest number of packed per-tick model rows that is broadcast; beyond it the join
-# shuffles, with adaptive skew handling for a batch that holds many impressions.
-BROADCAST_TICKS = 5000
-
-
-def pack_models(scoring_models: DataFrame) -> DataFrame:
-    """One row per scoring tick: the sorted array of its arms' (id, theta, A^-1), ALL excluded."""
-    arms = scoring_models.where((F.col("template_id") != ridge.POOLED) & F.col("param_theta").isNotNull()
-                                & F.col("param_ani").isNotNull())
-    return arms.groupBy("score_ts").agg(F.array_sort(F.collect_list(
-        F.struct(F.col("template_id").alias("id"), F.col("param_theta").alias("theta"),
-                 F.col("param_ani").alias("ainv")))).alias("arms"))
-
-
-def _join_packed(rows: DataFrame, packed: DataFrame) -> DataFrame:
-    n = packed.count()
-    side = F.broadcast(packed) if n <= BROADCAST_TICKS else packed
-    return rows.join(side, rows.ts == packed.score_ts).drop("score_ts")
-
-
-def arm_ucb_scores(feedback: DataFrame, scoring_models: DataFrame, alpha: float = 1.0, d: int = 3) -> DataFrame:
-    """Best arm, its score and the logged template's rank for every deduplicated,
-    usable impression, scored with the model of the previous batch tick."""
+# Impressions per scoring group; a batch with more rows is split into salted buckets.
+GROUP_ROWS = 50_000
+# Rows scored per NumPy block inside a group, bounding the impressions x arms matrix.
+BLOCK_ROWS = 4_096
+
+SCORE_SCHEMA = "impression_id bigint, ts string, best_arm string, best_score double, logged_rank double"
+
+
+def _buckets(imps: DataFrame) -> DataFrame:
+    """Bucket count per batch, from its row count (a table of one row per batch)."""
+    return imps.groupBy("ts").agg(F.count(F.lit(1)).alias("_n")).select(
+        "ts", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(GROUP_ROWS))).cast("int").alias("_buckets"))
+
+
+def _score_group(alpha: float):
+    def run(key, imps: pd.DataFrame, arms: pd.DataFrame) -> pd.DataFrame:
+        if imps.empty or arms.empty:
+            return pd.DataFrame({"impression_id": pd.Series([], dtype="int64"), "ts": pd.Series([], dtype=object),
+                                 "best_arm": pd.Series([], dtype=object), "best_score": pd.Series([], dtype="float64"),
+                                 "logged_rank": pd.Series([], dtype="float64")})
+        arms = arms.sort_values("template_id", kind="stable")
+        ids = arms["template_id"].to_numpy()
+        th = np.stack(arms["param_theta"].to_numpy()).astype("float64")
+        ai = np.stack(arms["param_ani"].to_numpy()).astype("float64")
+        pos = {t: i for i, t in enumerate(ids)}
+        f1 = imps["f1"].to_numpy("float64")
+        f2 = imps["f2"].to_numpy("float64")
+        logged = np.array([pos.get(t, -1) for t in imps["template_id"]], dtype=np.int64)
+        k = np.arange(len(ids))
+        best_i = np.empty(len(imps), dtype=np.int64)
+        best_s = np.empty(len(imps))
+        rank = np.full(len(imps), -1, dtype=np.int64)
+        for lo in range(0, len(imps), BLOCK_ROWS):
+            a, b = f1[lo:lo + BLOCK_ROWS, None], f2[lo:lo + BLOCK_ROWS, None]
+            mean = th[:, 0] + th[:, 1] * a + th[:, 2] * b
+            width = (ai[:, 0] + (ai[:, 1] + ai[:, 3]) * a + (ai[:, 2] + ai[:, 6]) * b + ai[:, 4] * a * a
+                     + (ai[:, 5] + ai[:, 7]) * a * b + ai[:, 8] * b * b)
+            s = mean + alpha * np.sqrt(np.maximum(width, 0.0))
+            i = np.argmax(s, axis=1)
+            rows = np.arange(len(i))
+            best_i[lo:lo + len(i)], best_s[lo:lo + len(i)] = i, s[rows, i]
+            lj = logged[lo:lo + len(i)]
+            sl = s[rows, np.maximum(lj, 0)][:, None]
+            ahead = (s > sl).sum(axis=1) + ((s == sl) & (k[None, :] < lj[:, None])).sum(axis=1)
+            rank[lo:lo + len(i)] = np.where(lj >= 0, ahead + 1, -1)
+        return pd.DataFrame({
+            "impression_id": imps["impression_id"].to_numpy(), "ts": imps["ts"].to_numpy(),
+            "best_arm": ids[best_i], "best_score": best_s,
+            "logged_rank": np.where(rank > 0, rank, np.nan)})
+
+    return run
+
+
+def arm_ucb_scores(feedback: DataFrame, scoring_models: DataFrame, alpha: float = 1.0) -> DataFrame:
+    """Best arm, its score and the logged template's rank (1 = best, ties to the smaller
+    id) for every deduplicated, usable impression, scored with the model of the previous
+    batch tick (``scoring_models`` carries that tick in ``score_ts``)."""
     dedup = quality.feedback_dedup(feedback).withColumnRenamed("first_ts", "ts")
     f = F.col("f")
     imps = (ridge.feature_columns(dedup).where(f.isNotNull())
-            .select("impression_id", "ts", "template_id", F.array(*ridge.linear_design(f)).alias("x")))
-    j = _join_packed(imps, pack_models(scoring_models))
-    x = F.col("x")
-
-    def score(m):
-        width = F.sqrt(F.greatest(linalg.quad_form(m["ainv"], x, d), F.lit(0.0)))
-        return F.struct(m["id"].alias("id"), (linalg.dot(x, m["theta"], d) + F.lit(alpha) * width).alias("s"))
-
-    j = j.withColumn("_sc", F.transform("arms", score))
-    best = F.aggregate(F.slice("_sc", 2, 1 << 30), F.get("_sc", 0),
-                       lambda acc, e: F.when(e["s"] > acc["s"], e).otherwise(acc))
-    logged = F.try_element_at(F.filter("_sc", lambda e: e["id"] == F.col("template_id")), F.lit(1))
-    j = j.withColumn("_best", best).withColumn("_log", logged)
-    ahead = F.size(F.filter("_sc", lambda e: (e["s"] > F.col("_log.s"))
-                            | ((e["s"] == F.col("_log.s")) & (e["id"] < F.col("_log.id")))))
-    rank = F.when(F.col("_log").isNotNull(), ahead + 1).cast("bigint")
-    return j.where(F.size("_sc") > 0).select("impression_id", "ts", F.col("_best.id").alias("best_arm"),
-                                             F.col("_best.s").alias("best_score"), rank.alias("logged_rank"))
+            .select("impression_id", "ts", "template_id", f[0].alias("f1"), f[1].alias("f2")))
+    buckets = F.broadcast(_buckets(imps))
+    imps = imps.join(buckets, "ts").withColumn(
+        "_salt", F.pmod(F.xxhash64("impression_id"), F.col("_buckets")).cast("int")).drop("_buckets")
+    arms = (scoring_models.where((F.col("template_id") != ridge.POOLED) & F.col("param_theta").isNotNull()
+                                 & F.col("param_ani").isNotNull())
+            .select(F.col("score_ts").alias("ts"), "template_id", "param_theta", "param_ani")
+            .join(buckets, "ts")
+            .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1))).drop("_buckets"))
+    scored = (imps.groupBy("ts", "_salt").cogroup(arms.groupBy("ts", "_salt"))
+              .applyInPandas(_score_group(alpha), SCORE_SCHEMA))
+    return scored.withColumn("logged_rank", F.col("logged_rank").cast("bigint"))
 
 
 def ucb_policy_value(scores: DataFrame, feedback: DataFrame) -> DataFrame:

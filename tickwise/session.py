@@ -10,7 +10,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -28,3 +29,18 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job, so runs never see each other's files."""
     return f"{shared_root(spark)}/tickwise/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a DataFrame once and cut its lineage with a reliable checkpoint.
+
+    The checkpoint goes to the shared checkpoint folder, so a lost executor costs a
+    re-read rather than a recomputation of the whole plan. The rows are persisted while
+    the checkpoint is written, otherwise Spark would compute the plan twice.
+    """
+    shared_root(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

@@ -50,7 +50,11 @@ def write_snapshots(rows: DataFrame, path: str) -> None:
     """Write a history of snapshots, one ``ts`` partition per tick.
 
     Only the partitions present in ``rows`` are replaced; other snapshots in the table are
-    left byte for byte as they were.
+    left byte for byte as they were. Rows are hash-partitioned by tick over twice the
+    cluster's parallelism: each snapshot is written by one task, and a history of many
+    small snapshots is still written by all cores rather than by the one task an
+    adaptive coalesce would leave for a small shuffle.
     """
-    (rows.repartition("ts").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    tasks = max(2 * rows.sparkSession.sparkContext.defaultParallelism, 1)
+    (rows.repartition(tasks, "ts").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("ts").parquet(path))
