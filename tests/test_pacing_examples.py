@@ -101,3 +101,12 @@ def test_pacing_gap_left_join_multiplicity(spark):
     rows = ticks.bwk_gap_rows(plan, df(spark, "segment_config", CONFIG), cons, TICK).collect()
     assert sorted((r.job_id, r.consumed, r.gap) for r in rows) == [(1, 40, 60), (1, 40, 60), (2, 0, 100)]
     assert all(r.exhausted is False for r in rows)
+
+
+def test_previous_state_is_newest_snapshot_strictly_before_the_tick(spark):
+    plan = [(1, 10000, 20000, "20240108", 23, 45), (2, 1, 1, "20240108", 0, 0), (3, 1, 1, "20240108", 0, 0),
+            (4, 1, 1, "20240108", 0, 0)]
+    cons = [(1, 10, 40, "20240111", 4, 0)]
+    prev = [(1, 0, 0.8, 0.1, 5.0, 10, "20240111034500"), (1, 0, 0.2, 0.1, 5.0, 10, "20240111041500")]
+    got = _bwk(spark, TICK, plan, cons, prev)
+    assert close(got[1].theta, 0.694442648, 1e-8)  # from 0.8, not from the later 0.2

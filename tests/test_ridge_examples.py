@@ -141,3 +141,29 @@ def test_arm_catalog_always_has_pooled_arm(spark):
     cat = df(spark, "template_catalog", [(0, "m1,m1,m2", "s1", "t1"), (1, "m9", "s9", "t1"), (1, "m9", "s9", "t2")])
     got = sorted(tuple(r) for r in ridge.arm_catalog(cat).collect())
     assert got == [("t1", "ALL"), ("t1", "m1:s1"), ("t1", "m2:s1"), ("t2", "ALL")]
+
+
+def test_generic_vector_sum_skips_nulls_and_rejects_ragged(spark):
+    d = spark.createDataFrame([("a", [1.0, 2.0]), ("a", [3.0, -4.5]), ("a", None), ("b", None)],
+                              "k string, v array<double>")
+    got = {r.k: r.v for r in linalg.vector_sum(d, ["k"], "v", 2).collect()}
+    assert got == {"a": [4.0, -2.5], "b": None}
+    ragged = spark.createDataFrame([("a", [1.0, 2.0]), ("a", [1.0, 2.0, 3.0])], "k string, v array<double>")
+    with pytest.raises(Exception, match="array of length 2"):
+        linalg.vector_sum(ragged, ["k"], "v", 2).collect()
+
+
+def test_newer_snapshot_is_ignored_and_missed_batches_are_caught_up(spark):
+    catalog = df(spark, "template_catalog", [(0, "m1", "s1", "20240304030000")])
+    models = state(spark, schemas.MODEL_STATE, [
+        model("ALL", diag(1, 1, 1), [0.0, 0, 0], [0.0, 0, 0], "20240304010000"),
+        model("ALL", diag(9, 9, 9), [9.0, 9, 9], [1.0, 1, 1], "20240304040000"),  # after the tick
+    ])
+    # Made-up impressions in two batches after the previous snapshot, and one before it.
+    fb = df(spark, "feedback", [(1, "m1:s1", "1,0", 1, None, "20240304020000"),
+                                (2, "m1:s1", "0,1", 0, None, "20240304030000"),
+                                (3, "m1:s1", "1,1", 1, None, "20240304010000")])
+    got = {r.template_id: r for r in ticks.linucb_update(catalog, fb, models, "20240304030000").collect()}
+    assert close_vec(got["m1:s1"].param_a, [3, 1, 1, 1, 2, 0, 1, 0, 2])
+    assert close_vec(got["ALL"].param_a, [3, 1, 1, 1, 2, 0, 1, 0, 2])
+    assert close_vec(got["ALL"].param_b, [1, 1, 0])

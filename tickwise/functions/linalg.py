@@ -141,3 +141,18 @@ def polynomial_design(f: Sequence[Column], degree: int = 2) -> list[Column]:
             for j in range(i, len(f)):
                 terms.append(f[i] * f[j])
     return terms
+
+
+def vector_sum(df: DataFrame, keys: Sequence[str], col: str, size: int) -> DataFrame:
+    """Element-wise sum of an ``array<double>`` column per group, skipping NULL arrays.
+
+    Arrays of another length than ``size`` raise an error rather than being summed
+    partially. Each element is a plain ``sum`` aggregate, so the work combines on the map
+    side; a group with no usable array sums to NULL.
+    """
+    v = F.col(col)
+    checked = F.when(v.isNull() | (F.size(v) == size), v).otherwise(
+        F.raise_error(F.concat(F.lit(f"array of length {size} expected in {col}, got "), F.size(v).cast("string"))))
+    rows = df.select(*keys, checked.alias("_v"))
+    return rows.groupBy(*keys).agg(
+        F.when(F.count("_v") > 0, F.array(*[F.sum(F.col("_v")[i]) for i in range(size)])).alias(col))

@@ -12,7 +12,8 @@ from tickwise.jobs.common import model_tick, table
 from tickwise.operators import interchange, quality, ridge
 from tickwise.plans import replay, reports, scoring, ticks
 from tickwise.session import materialize, run_folder
-from tickwise.sources.snapshots import latest_snapshot, read_state, write_snapshot, write_snapshots
+from tickwise.sources.snapshots import (latest_snapshot, read_state, write_partitioned, write_snapshot,
+                                        write_snapshots)
 
 # Dimension and design of the richer-context model: [1, f1, f2, f1^2, f1 f2, f2^2].
 HIGH_DIM = 6
@@ -32,7 +33,7 @@ def feedback_ingest(spark: SparkSession, folder: str) -> DataFrame:
     their raw feature text, to a quarantine table. Returns all rows read back."""
     rows = quality.feedback_ingest(table(spark, folder, "feedback"))
     path = run_folder(spark, "feedback_ingest")
-    rows.where("valid").drop("feature").repartition("ts").write.partitionBy("ts").parquet(f"{path}/valid")
+    write_partitioned(rows.where("valid").drop("feature"), f"{path}/valid", "ts")
     rows.where(~F.col("valid")).write.parquet(f"{path}/quarantine")
     cols = ["impression_id", "template_id", "f1", "f2", "clicked", "event_time", "ts", "valid"]
     return (spark.read.parquet(f"{path}/valid").select(*cols)

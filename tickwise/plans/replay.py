@@ -20,8 +20,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise import schemas
 from tickwise.functions import clock, linalg
 from tickwise.operators import pacing, ridge
+from tickwise.session import materialize
 from tickwise.sources.snapshots import latest_snapshot
 
 KEY = pacing.KEY
@@ -39,13 +41,17 @@ def tick_frame(spark_or_df, ticks: Sequence[str] | DataFrame) -> DataFrame:
 def consumption_span_ticks(consumption: DataFrame, first: str | None = None, last: str | None = None) -> DataFrame:
     """Every 15-minute tick from the first to the last consumption slot (or the given bounds).
 
-    The bounds come from a global min/max aggregate; the sequence is generated in Spark.
+    Missing bounds come from one min/max aggregate over the slot columns; the tick table
+    itself is generated from the two literals, so using it again scans nothing.
     """
-    slot = clock.slot_tick()
-    span = consumption.agg(F.min(slot).alias("lo"), F.max(slot).alias("hi"))
-    lo = F.lit(first) if first else F.col("lo")
-    hi = F.lit(last) if last else F.col("hi")
-    return span.select(F.explode(clock.tick_sequence(lo, hi)).alias("ts"))
+    if not (first and last):
+        slot = clock.slot_tick()
+        lo, hi = consumption.agg(F.min(slot), F.max(slot)).first()
+        first, last = first or lo, last or hi
+    spark = consumption.sparkSession
+    if first is None or last is None:
+        return spark.createDataFrame([], "ts string")
+    return spark.range(1).select(F.explode(clock.tick_sequence(F.lit(first), F.lit(last))).alias("ts"))
 
 
 def consumption_slot_ticks(consumption: DataFrame) -> DataFrame:
@@ -62,6 +68,20 @@ def number_ticks(ticks: DataFrame) -> DataFrame:
     return ticks.select("ts").distinct().withColumn("idx", F.row_number().over(Window.orderBy("ts")))
 
 
+def bound_inputs(plan: DataFrame, consumption: DataFrame, ticks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Restrict plan and consumption to the days a tick range can read.
+
+    The range bounds are fetched from the (small) tick table and applied as literals, so
+    they reach both scans as pushed filters: a short range -- a stream micro-batch, a
+    backfill -- reads only its own days of plan and consumption.
+    """
+    lo, hi = ticks.agg(F.min("ts"), F.max("ts")).first()
+    if lo is None:
+        return plan, consumption
+    return (plan.where(F.col("ds").between(clock.plan_day(F.lit(lo)), clock.plan_day(F.lit(hi)))),
+            consumption.where(F.col("ds").between(clock.tick_ds(F.lit(lo)), clock.tick_ds(F.lit(hi)))))
+
+
 def _with_clock(ticks: DataFrame) -> DataFrame:
     t = F.col("ts")
     return ticks.select(
@@ -81,16 +101,25 @@ def pacing_rows(plan: DataFrame, config: DataFrame, consumption: DataFrame, tick
     """Pacing rows of every tick: plan rows of the tick's plan day (at 23:45 for BwK or at the
     tick's local slot for PID) times segments, with that tick's consumption.
 
-    The tick table is broadcast: its size is the number of ticks in the range. The
-    consumption join is a shuffle join on campaign, segment and slot.
+    Ticks carry ``idx``, their number among the ticks that have plan rows (see
+    ``number_ticks``); it is derived from the distinct plan days or slots, never from the
+    rows themselves. The tick table is broadcast: its size is the number of ticks in the
+    range. The consumption join is a shuffle join on campaign, segment and slot.
     """
     tk = _with_clock(ticks)
+    plan, consumption = bound_inputs(plan, consumption, ticks)
     p = pacing.dedup_plan(plan)
     if last_slot:
         p = p.where((F.col("hh") == pacing.LAST_SLOT[0]) & (F.col("mm") == pacing.LAST_SLOT[1]))
         on = F.col("ds") == F.col("plan_ds")
+        planned = p.select(F.col("ds").alias("plan_ds")).distinct()
+        live = tk.join(planned, "plan_ds", "left_semi")
     else:
         on = (F.col("ds") == F.col("plan_ds")) & (F.col("hh") == F.col("local_hh")) & (F.col("mm") == F.col("local_mm"))
+        planned = p.select(F.col("ds").alias("plan_ds"), F.col("hh").alias("local_hh"),
+                           F.col("mm").alias("local_mm")).distinct()
+        live = tk.join(planned, ["plan_ds", "local_hh", "local_mm"], "left_semi")
+    tk = tk.join(number_ticks(live.select("ts")), "ts")
     targets = pacing.segment_targets(p, config)
     rows = targets.join(F.broadcast(tk), on).drop("hh", "mm")
     cons = pacing.dedup_consumption(consumption).withColumnsRenamed({"ds": "c_ds", "hh": "c_hh", "mm": "c_mm"})
@@ -101,12 +130,6 @@ def pacing_rows(plan: DataFrame, config: DataFrame, consumption: DataFrame, tick
             .withColumn("exhausted", F.coalesce(F.col("consumed") >= F.col("cap"), F.lit(False))))
 
 
-def _indexed(rows: DataFrame) -> DataFrame:
-    """Attach tick numbers counting only ticks that produced rows."""
-    idx = number_ticks(rows.select("ts"))
-    return rows.join(F.broadcast(idx), "ts")
-
-
 def _first_tick(ticks: DataFrame) -> Column:
     return ticks.select(F.min("ts")).scalar()
 
@@ -121,10 +144,10 @@ def bwk_replay(plan: DataFrame, config: DataFrame, consumption: DataFrame, prior
     midnight and when the key was absent from the previous tick's output.
     """
     rows = pacing_rows(plan, config, consumption, ticks, last_slot=True)
-    n_jobs = pacing.active_job_count(pacing.dedup_plan(plan)).withColumnRenamed("ds", "plan_ds")
+    n_jobs = pacing.active_job_count(bound_inputs(plan, consumption, ticks)[0]).withColumnRenamed("ds", "plan_ds")
     rows = rows.join(F.broadcast(n_jobs), "plan_ds", "left").withColumnRenamed("jobs", "n_jobs")
     rows = pacing.bwk_step_size(rows, F.col("n_jobs"))
-    rows = _indexed(rows).select(*KEY, "ts", "idx", "gap", "epsilon", "exhausted", "midnight",
+    rows = rows.select(*KEY, "ts", "idx", "gap", "epsilon", "exhausted", "midnight",
                                  F.lit(False).alias("is_seed"), F.lit(None).cast("double").alias("seed_theta"))
     seed = (latest_snapshot(prior, _first_tick(ticks)).select(*KEY, "theta").distinct()
             .groupBy(*KEY).agg(F.max("theta").alias("seed_theta")))
@@ -158,7 +181,7 @@ def pid_replay(plan: DataFrame, config: DataFrame, consumption: DataFrame, prior
     Within a run each tick adds kp p_t + kd d_t, with d_t from the previous tick's p_t.
     """
     rows = pacing_rows(plan, config, consumption, ticks, last_slot=False)
-    rows = _indexed(rows).select(*KEY, "ts", "idx", F.col("gap").alias("p_t"), "exhausted", "midnight",
+    rows = rows.select(*KEY, "ts", "idx", F.col("gap").alias("p_t"), "exhausted", "midnight",
                                  "kp", "kd", "dual0", F.lit(False).alias("is_seed"),
                                  F.lit(None).cast("double").alias("seed_dual"))
     seed = (latest_snapshot(prior, _first_tick(ticks)).select(*KEY, "dual", "p_t").distinct()
@@ -211,16 +234,20 @@ def linucb_replay(catalog: DataFrame, feedback: DataFrame, prior_models: DataFra
       b = g(tick before that impression) + running reward sum. A run that starts at the
       first tick from a trained prior row starts from that row's A and b instead.
     """
+    spark = feedback.sparkSession
     if ticks is None:
         ticks = feedback.select("ts").distinct()
-    ticks = ticks.select("ts").distinct()
-    ix = number_ticks(ticks)
-    lo, hi = ticks.agg(F.min("ts"), F.max("ts")).first()
-    prior = latest_snapshot(prior_models, lo).distinct()
-
-    # Per arm and tick sums of the impressions, the only pass over the feedback.
+    # The batch ticks of the range: one per feedback batch, a list the size of the span.
+    tick_list = sorted(r.ts for r in ticks.select("ts").distinct().collect())
+    if not tick_list:
+        return spark.createDataFrame([], schemas.MODEL_STATE)
+    lo, hi = tick_list[0], tick_list[-1]
+    ix = spark.createDataFrame(list(enumerate(tick_list, start=1)), "idx int, ts string")
+    prior = materialize(latest_snapshot(prior_models, lo).distinct())
+
+    # Per arm and tick sums of the impressions: the only pass over the feedback.
     fb = ridge.without_reserved(ridge.design_rows(feedback.where(F.col("ts").between(lo, hi)), design))
-    sums = ridge.ridge_sums(fb.join(F.broadcast(ix.select("ts")), "ts"), ["template_id", "ts"], d)
+    sums = materialize(ridge.ridge_sums(fb.join(F.broadcast(ix.select("ts")), "ts"), ["template_id", "ts"], d))
 
     # Pooled ALL row per tick: seed plus running totals.
     g0 = ridge.pooled_theta(prior, d)

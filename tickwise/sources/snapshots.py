@@ -55,6 +55,15 @@ def write_snapshots(rows: DataFrame, path: str) -> None:
     small snapshots is still written by all cores rather than by the one task an
     adaptive coalesce would leave for a small shuffle.
     """
+    write_partitioned(rows, path, "ts", mode="dynamic")
+
+
+def write_partitioned(rows: DataFrame, path: str, by: str, mode: str = "static") -> None:
+    """Write ``rows`` partitioned by column ``by``, one task per partition value's rows,
+    spread over twice the cluster's parallelism. ``mode="dynamic"`` replaces only the
+    partitions present in ``rows``."""
     tasks = max(2 * rows.sparkSession.sparkContext.defaultParallelism, 1)
-    (rows.repartition(tasks, "ts").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ts").parquet(path))
+    writer = rows.repartition(tasks, by).write.mode("overwrite").partitionBy(by)
+    if mode == "dynamic":
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)

@@ -50,7 +50,7 @@ def exhaustion_alerts_fn(plan: DataFrame, config: DataFrame, land_path: str, ale
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        land(batch, land_path, epoch_id)
+        land(batch, land_path, epoch_id, "ds")
         ticks = batch.select(clock.slot_tick().alias("ts")).distinct()
         rows = replay.pacing_rows(plan, config, landed(spark, land_path, schema), ticks, last_slot=True)
         hits = (rows.where("exhausted").withColumn("pacing_day", clock.local_day("ts"))

@@ -34,24 +34,31 @@ def landed(spark: SparkSession, land_path: str, schema: T.StructType) -> DataFra
     return read_state(spark, land_path, T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])).drop("epoch")
 
 
-def land(batch: DataFrame, path: str, epoch_id: int) -> None:
-    batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/epoch={epoch_id}")
+def land(batch: DataFrame, path: str, epoch_id: int, by: str) -> None:
+    """Land one micro-batch under ``epoch=<id>``, partitioned by its day or batch column so
+    that later reads of a tick range prune whole folders."""
+    batch.write.mode("overwrite").partitionBy(by).parquet(f"{path.rstrip('/')}/epoch={epoch_id}")
 
 
 def replay_batch_fn(land_path: str, state_path: str, schema: T.StructType, state_schema: T.StructType,
-                    tick_of: Callable[[], Column], prior: DataFrame, replay: Replay,
+                    tick_of: Callable[[], Column], prior: DataFrame, replay: Replay, by: str,
+                    since: Callable[[str], Column],
                     quarantine: Callable[[DataFrame, int], None] | None = None):
-    """The ``foreachBatch`` function that lands a batch and replays the ticks it affects."""
+    """The ``foreachBatch`` function that lands a batch and replays the ticks it affects.
+
+    ``by`` is the landing partition column and ``since(first)`` a filter on it that keeps
+    every landed row a replay from tick ``first`` on can need.
+    """
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         if quarantine is not None:
             quarantine(batch, epoch_id)
-        land(batch, land_path, epoch_id)
+        land(batch, land_path, epoch_id, by)
         first = batch.agg(F.min(tick_of())).first()[0]
         if first is None:
             return
-        rows = landed(spark, land_path, schema)
+        rows = landed(spark, land_path, schema).where(since(first))
         ticks = rows.select(tick_of().alias("ts")).where(F.col("ts") >= F.lit(first)).distinct()
         seed = read_state(spark, state_path, state_schema).unionByName(prior.select(*state_schema.fieldNames()))
         write_snapshots(replay(rows, ticks, seed), state_path)
