@@ -33,7 +33,7 @@ def feedback_ingest(spark: SparkSession, folder: str) -> DataFrame:
     their raw feature text, to a quarantine table. Returns all rows read back."""
     rows = quality.feedback_ingest(table(spark, folder, "feedback"))
     path = run_folder(spark, "feedback_ingest")
-    write_partitioned(rows.where("valid").drop("feature"), f"{path}/valid", "ts")
+    write_partitioned(rows.where("valid").drop("feature"), f"{path}/valid", "ts", skewed=True)
     rows.where(~F.col("valid")).write.parquet(f"{path}/quarantine")
     cols = ["impression_id", "template_id", "f1", "f2", "clicked", "event_time", "ts", "valid"]
     return (spark.read.parquet(f"{path}/valid").select(*cols)

@@ -58,12 +58,21 @@ def write_snapshots(rows: DataFrame, path: str) -> None:
     write_partitioned(rows, path, "ts", mode="dynamic")
 
 
-def write_partitioned(rows: DataFrame, path: str, by: str, mode: str = "static") -> None:
-    """Write ``rows`` partitioned by column ``by``, one task per partition value's rows,
-    spread over twice the cluster's parallelism. ``mode="dynamic"`` replaces only the
-    partitions present in ``rows``."""
-    tasks = max(2 * rows.sparkSession.sparkContext.defaultParallelism, 1)
-    writer = rows.repartition(tasks, by).write.mode("overwrite").partitionBy(by)
+def write_partitioned(rows: DataFrame, path: str, by: str, mode: str = "static", skewed: bool = False) -> None:
+    """Write ``rows`` partitioned by column ``by``. ``mode="dynamic"`` replaces only the
+    partitions present in ``rows``.
+
+    By default each partition value's rows go to one task, spread over twice the
+    cluster's parallelism: right for snapshots, whose size is bounded by their keys.
+    With ``skewed=True`` (event tables, where one value may hold a large share of all
+    rows) the layout is left to adaptive execution's rebalance, which splits an oversized
+    value over several tasks and files.
+    """
+    if skewed:
+        shaped = rows.hint("rebalance", by)
+    else:
+        shaped = rows.repartition(max(2 * rows.sparkSession.sparkContext.defaultParallelism, 1), by)
+    writer = shaped.write.mode("overwrite").partitionBy(by)
     if mode == "dynamic":
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
