@@ -2,6 +2,7 @@ import hashlib
 import os
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tickwise import schemas
@@ -113,3 +114,42 @@ def test_backtest_matches_direct_computation(spark):
     want = j.groupby(["template_id", "ts"]).agg(n=("pred", "size"), clicks=("reward", "sum"),
                                                 mean_pred=("pred", "mean"), mse=("err", "mean")).reset_index()
     _compare(got, want, ["template_id", "ts"], ["n", "clicks", "mean_pred", "mse"], tol=1e-9)
+
+
+def test_exhaustion_times_match_tick_by_tick(spark):
+    folder = data_folder("sf0.01")
+    plan, config, cons = (read_table(spark, folder, n) for n in ("allocation_plan", "segment_config", "consumption"))
+    got = reports.exhaustion_times(plan, config, cons).toPandas()
+    p, c = bruteforce._resolved(plan.toPandas(), cons.toPandas())
+    segs = bruteforce.segments(config.first().config)
+    slots = sorted({f"{k[2]}{k[3]:02d}{k[4]:02d}00" for k in c})
+    rows = []
+    for tick in slots:
+        lt, day, _ = bruteforce.clock(tick)
+        for r in p[(p.ds == day) & (p.hh == 23) & (p.mm == 45)].itertuples():
+            for iscons, _, _, _, div in segs:
+                cap = bruteforce._ceil(r.num, div)
+                consumed = c.get((r.job_id, iscons, tick[:8], int(tick[8:10]), int(tick[10:12]))) or 0
+                rows.append((r.job_id, iscons, lt.strftime("%Y%m%d"), cap, tick, cap is not None and consumed >= cap))
+    b = pd.DataFrame(rows, columns=["job_id", "iscons", "pacing_day", "cap", "tick", "ex"])
+    want = b.groupby(["job_id", "iscons", "pacing_day"]).apply(
+        lambda g: pd.Series({"cap": g.cap.max(), "first_exhausted": g.tick[g.ex].min() if g.ex.any() else None,
+                             "ticks_exhausted": int(g.ex.sum())}), include_groups=False).reset_index()
+    _compare(got, want, ["job_id", "iscons", "pacing_day"], ["cap", "ticks_exhausted"])
+    m = want.merge(got, on=["job_id", "iscons", "pacing_day"])
+    def text(v):
+        return v if isinstance(v, str) else None
+
+    assert [text(v) for v in m.first_exhausted_x] == [text(v) for v in m.first_exhausted_y]
+    assert m.first_exhausted_x.map(text).notna().sum() > 0
+
+
+def test_richer_context_model_is_consistent(spark):
+    from tickwise.jobs import models as model_jobs
+    got = model_jobs.model_high_dim(spark, data_folder("sf0.001")).collect()
+    assert len(got) > 1 and any(r.template_id == "ALL" for r in got)
+    for r in got:
+        a = np.array(r.param_a).reshape(6, 6)
+        ainv = np.array(r.param_ani).reshape(6, 6)
+        assert np.allclose(a, a.T) and np.allclose(a @ ainv, np.eye(6), atol=1e-8)
+        assert np.allclose(ainv @ np.array(r.param_b), np.array(r.param_theta), rtol=1e-9, atol=1e-12)

@@ -38,7 +38,7 @@ def pacing_stream(spark: SparkSession, folder: str, controller: str, run: str |
         f"{run}/landed", f"{run}/state", schemas.CONSUMPTION, schema, clock.slot_tick,
         table(spark, folder, prior_name),
         lambda cons, ticks, seed: fn(plan, config, cons, seed, ticks),
-        by="ds", since=lambda first: F.col("ds") >= clock.tick_ds(F.lit(first)))
+        by="ds")
     source = stream_table(spark, stream_folder or folder, "consumption", files_per_batch)
     run_until_drained(source, process, f"{run}/checkpoint", stop_after_batches)
     return read_state(spark, f"{run}/state", schema)
@@ -70,7 +70,7 @@ def model_stream(spark: SparkSession, folder: str, run: str | None = None,
     process = replay_batch_fn(
         f"{run}/landed", f"{run}/state", schemas.FEEDBACK, schemas.MODEL_STATE, lambda: F.col("ts"), prior,
         lambda fb, ticks, seed: replay.linucb_replay(catalog, fb, seed, ticks),
-        by="ts", since=lambda first: F.col("ts") >= F.lit(first), quarantine=quarantine)
+        by="ts", quarantine=quarantine)
     source = stream_table(spark, stream_folder or folder, "feedback", files_per_batch)
     run_until_drained(source, process, f"{run}/checkpoint", stop_after_batches)
     return read_state(spark, f"{run}/state", schemas.MODEL_STATE)

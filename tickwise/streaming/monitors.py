@@ -52,7 +52,8 @@ def exhaustion_alerts_fn(plan: DataFrame, config: DataFrame, land_path: str, ale
         spark = batch.sparkSession
         land(batch, land_path, epoch_id, "ds")
         ticks = batch.select(clock.slot_tick().alias("ts")).distinct()
-        rows = replay.pacing_rows(plan, config, landed(spark, land_path, schema), ticks, last_slot=True)
+        first = ticks.agg(F.min("ts")).first()[0]
+        rows = replay.pacing_rows(plan, config, landed(spark, land_path, schema, since=first), ticks, last_slot=True)
         hits = (rows.where("exhausted").withColumn("pacing_day", clock.local_day("ts"))
                 .groupBy("job_id", "iscons", "pacing_day").agg(F.min("ts").alias("first_exhausted")))
         earlier = read_state(spark, alert_path, ALERT_SCHEMA).where(F.col("epoch") < F.lit(epoch_id))

@@ -29,25 +29,30 @@ from tickwise.sources.snapshots import read_state, write_snapshots
 Replay = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
 
 
-def landed(spark: SparkSession, land_path: str, schema: T.StructType) -> DataFrame:
-    """All rows landed so far (the ``epoch`` partition column dropped)."""
-    return read_state(spark, land_path, T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])).drop("epoch")
+def landed(spark: SparkSession, land_path: str, schema: T.StructType, since: str | None = None) -> DataFrame:
+    """Rows landed so far, optionally only those of days from tick ``since`` on (a folder
+    prune); the landing partition columns are dropped."""
+    full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType()), T.StructField("_day", T.StringType())])
+    rows = read_state(spark, land_path, full)
+    if since is not None:
+        rows = rows.where(F.col("_day") >= F.lit(since[:8]))
+    return rows.drop("epoch", "_day")
 
 
 def land(batch: DataFrame, path: str, epoch_id: int, by: str) -> None:
-    """Land one micro-batch under ``epoch=<id>``, partitioned by its day or batch column so
-    that later reads of a tick range prune whole folders."""
-    batch.write.mode("overwrite").partitionBy(by).parquet(f"{path.rstrip('/')}/epoch={epoch_id}")
+    """Land one micro-batch under ``epoch=<id>/_day=<yyyyMMdd>``, the day taken from the
+    tick or day column ``by``, so that later reads of a tick range prune whole folders."""
+    (batch.withColumn("_day", F.substring(F.col(by), 1, 8)).write.mode("overwrite").partitionBy("_day")
+     .parquet(f"{path.rstrip('/')}/epoch={epoch_id}"))
 
 
 def replay_batch_fn(land_path: str, state_path: str, schema: T.StructType, state_schema: T.StructType,
                     tick_of: Callable[[], Column], prior: DataFrame, replay: Replay, by: str,
-                    since: Callable[[str], Column],
                     quarantine: Callable[[DataFrame, int], None] | None = None):
     """The ``foreachBatch`` function that lands a batch and replays the ticks it affects.
 
-    ``by`` is the landing partition column and ``since(first)`` a filter on it that keeps
-    every landed row a replay from tick ``first`` on can need.
+    ``by`` is the column whose first eight characters give a row's day (``ds`` or ``ts``);
+    a replay from tick ``first`` on reads only landed days from ``first``'s day on.
     """
 
     def process(batch: DataFrame, epoch_id: int) -> None:
@@ -58,7 +63,7 @@ def replay_batch_fn(land_path: str, state_path: str, schema: T.StructType, state
         first = batch.agg(F.min(tick_of())).first()[0]
         if first is None:
             return
-        rows = landed(spark, land_path, schema).where(since(first))
+        rows = landed(spark, land_path, schema, since=first)
         ticks = rows.select(tick_of().alias("ts")).where(F.col("ts") >= F.lit(first)).distinct()
         seed = read_state(spark, state_path, state_schema).unionByName(prior.select(*state_schema.fieldNames()))
         write_snapshots(replay(rows, ticks, seed), state_path)
