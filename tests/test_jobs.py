@@ -153,3 +153,19 @@ def test_richer_context_model_is_consistent(spark):
         ainv = np.array(r.param_ani).reshape(6, 6)
         assert np.allclose(a, a.T) and np.allclose(a @ ainv, np.eye(6), atol=1e-8)
         assert np.allclose(ainv @ np.array(r.param_b), np.array(r.param_theta), rtol=1e-9, atol=1e-12)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    folder = data_folder("sf0.01")
+    from tickwise.jobs import models as model_jobs
+    jobs = [pacing_jobs.tick_clock, pacing_jobs.consumption_gaps, pacing_jobs.pacing_daily_summary,
+            model_jobs.late_feedback, model_jobs.arm_click_rates]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        out = []
+        for zone in ["UTC", "America/New_York"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            out.append([sorted(tuple(str(v) for v in r) for r in job(spark, folder).collect()) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert out[0] == out[1]

@@ -92,3 +92,14 @@ def tick_sequence(first, last, minutes: int = SLOT_MINUTES) -> Column:
         F.sequence(tick_time(first), tick_time(last), F.expr(f"INTERVAL {minutes} MINUTES")),
         tick_text,
     )
+
+
+def hours_between(start: Column, end: Column) -> Column:
+    """Hours from ``start`` to ``end`` (both wall-clock ``timestamp_ntz``) as a double.
+
+    The difference of two wall-clock timestamps is a day-time interval, read field by
+    field, so no session time zone (and none of its daylight-saving shifts) takes part.
+    """
+    iv = end - start
+    return (F.extract(F.lit("DAY"), iv).cast("double") * 24 + F.extract(F.lit("HOUR"), iv)
+            + F.extract(F.lit("MINUTE"), iv) / 60.0 + F.extract(F.lit("SECOND"), iv).cast("double") / 3600.0)

@@ -92,7 +92,7 @@ def late_feedback(feedback: DataFrame) -> DataFrame:
     """Per batch: rows, rows whose event time is before the batch's own hour, and the
     largest delay in hours."""
     batch_time = clock.tick_time("ts")
-    delay_h = F.timestamp_diff("MICROSECOND", F.col("event_time"), batch_time) / F.lit(3.6e9)
+    delay_h = clock.hours_between(F.col("event_time"), batch_time)
     late = F.col("event_time") < batch_time - F.expr("INTERVAL 1 HOUR")
     return feedback.groupBy("ts").agg(
         F.count(F.lit(1)).alias("rows"),
