@@ -34,14 +34,24 @@ def local_time(tick, local_zone: str = LOCAL_ZONE, tick_zone: str = TICK_ZONE) -
     return F.convert_timezone(F.lit(tick_zone), F.lit(local_zone), tick_time(tick))
 
 
+def day_text(value) -> Column:
+    """A date or wall-clock timestamp as ``yyyyMMdd``, built from its fields.
+
+    ``date_format`` would format through the session time zone, which moves wall-clock
+    times that fall in that zone's daylight-saving gap.
+    """
+    v = _col(value)
+    return F.format_string("%04d%02d%02d", F.year(v), F.month(v), F.dayofmonth(v))
+
+
 def local_day(tick, local_zone: str = LOCAL_ZONE) -> Column:
     """The local calendar date of the tick as ``yyyyMMdd``."""
-    return F.date_format(local_time(tick, local_zone), "yyyyMMdd")
+    return day_text(local_time(tick, local_zone))
 
 
 def plan_day(tick, local_zone: str = LOCAL_ZONE, lag_days: int = PLAN_LAG_DAYS) -> Column:
     """The day whose plan the tick follows: the local date minus the plan lag, ``yyyyMMdd``."""
-    return F.date_format(F.date_sub(F.to_date(local_time(tick, local_zone)), lag_days), "yyyyMMdd")
+    return day_text(F.date_sub(F.to_date(local_time(tick, local_zone)), lag_days))
 
 
 def local_hour(tick, local_zone: str = LOCAL_ZONE) -> Column:
@@ -82,15 +92,23 @@ def slot_local_day(ds="ds", hh="hh", mm="mm", local_zone: str = LOCAL_ZONE) -> C
 
 
 def tick_text(ts: Column) -> Column:
-    """A ``timestamp_ntz`` back to 14-digit tick text."""
-    return F.date_format(ts, TICK_FORMAT)
+    """A wall-clock ``timestamp_ntz`` back to 14-digit tick text, built from its fields."""
+    return F.format_string("%04d%02d%02d%02d%02d%02d", F.year(ts), F.month(ts), F.dayofmonth(ts),
+                           F.hour(ts), F.minute(ts), F.second(ts))
 
 
 def tick_sequence(first, last, minutes: int = SLOT_MINUTES) -> Column:
-    """Array of every tick text from ``first`` to ``last``, ``minutes`` apart."""
+    """Array of every tick text from ``first`` to ``last``, ``minutes`` apart.
+
+    Steps are counted as integers and added to the first tick as wall-clock intervals:
+    a sequence of timestamps would step through the session time zone and lose or repeat
+    slots around its daylight-saving changes.
+    """
+    start, end = tick_time(first), tick_time(last)
+    steps = F.floor(hours_between(start, end) * 60 / minutes).cast("int")
     return F.transform(
-        F.sequence(tick_time(first), tick_time(last), F.expr(f"INTERVAL {minutes} MINUTES")),
-        tick_text,
+        F.sequence(F.lit(0), steps),
+        lambda k: tick_text(start + F.make_dt_interval(F.lit(0), F.lit(0), k * minutes, F.lit(0))),
     )
 
 

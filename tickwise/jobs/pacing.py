@@ -39,11 +39,8 @@ def latest_snapshot(spark: SparkSession, folder: str, tick: str | None = None) -
 
 def tick_clock(spark: SparkSession, folder: str) -> DataFrame:
     """The local pacing clock of every tick that has consumption."""
-    t = F.col("tick")
-    return (replay.consumption_slot_ticks(table(spark, folder, "consumption")).withColumnRenamed("ts", "tick")
-            .select("tick", clock.local_time(t).alias("local_time"), clock.plan_day(t).alias("plan_ds"),
-                    clock.local_hour(t).alias("local_hh"), clock.local_minute(t).alias("local_mm"),
-                    clock.is_midnight(t).alias("midnight")))
+    ticks = replay.consumption_slot_ticks(table(spark, folder, "consumption")).withColumnRenamed("ts", "tick")
+    return pacing.tick_clock(ticks)
 
 
 def parse_segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,12 +47,24 @@ def segment_targets(plan: DataFrame, config: DataFrame) -> DataFrame:
     )
 
 
-def read_slot(consumption: DataFrame, tick: str) -> DataFrame:
-    """Consumption rows of the tick's own GMT+8 slot, repeats included."""
+def read_slot(consumption: DataFrame, tick: str, whole_day: bool = False) -> DataFrame:
+    """Consumption rows of the tick's own GMT+8 slot (or of its whole day), repeats included."""
     t = F.lit(tick)
-    return consumption.where(
-        (F.col("ds") == clock.tick_ds(t)) & (F.col("hh") == clock.tick_hh(t)) & (F.col("mm") == clock.tick_mm(t))
-    )
+    cond = F.col("ds") == clock.tick_ds(t)
+    if not whole_day:
+        cond &= (F.col("hh") == clock.tick_hh(t)) & (F.col("mm") == clock.tick_mm(t))
+    return consumption.where(cond)
+
+
+def tick_clock(ticks: DataFrame, local_zone: str = clock.LOCAL_ZONE, lag_days: int = clock.PLAN_LAG_DAYS) -> DataFrame:
+    """Add the local pacing clock to a table of ticks (column ``tick``): local time, plan
+    day, local hour and minute, and the midnight flag."""
+    t = F.col("tick")
+    lt = clock.local_time(t, local_zone)
+    return ticks.select(
+        "tick", lt.alias("local_time"), clock.plan_day(t, local_zone, lag_days).alias("plan_ds"),
+        F.hour(lt).alias("local_hh"), F.minute(lt).alias("local_mm"),
+        ((F.hour(lt) == 0) & (F.minute(lt) == 0)).alias("midnight"))
 
 
 def plan_for_tick(plan: DataFrame, tick: str, slot: tuple[int, int] | None = LAST_SLOT) -> DataFrame:

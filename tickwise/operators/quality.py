@@ -122,7 +122,7 @@ def catalog_changes(catalog: DataFrame, numbered_ticks: DataFrame) -> DataFrame:
 
 def arm_click_rates(deduped: DataFrame) -> DataFrame:
     """Impressions, clicks and click rate per template and GMT+8 event day."""
-    return (deduped.withColumn("day", F.date_format("event_time", "yyyyMMdd"))
+    return (deduped.withColumn("day", clock.day_text("event_time"))
             .groupBy("template_id", "day").agg(
                 F.count(F.lit(1)).alias("impressions"),
                 F.count(F.when(F.col("is_clicked") == 1, F.lit(1))).alias("clicks"))

@@ -251,11 +251,12 @@ def linucb_replay(catalog: DataFrame, feedback: DataFrame, prior_models: DataFra
 
     # Pooled ALL row per tick: seed plus running totals.
     g0 = ridge.pooled_theta(prior, d)
-    all_seed = ridge.warm_start(prior.sparkSession.createDataFrame([(ridge.POOLED,)], "template_id string"), prior, d)
+    all_seed = ridge.warm_start(spark.createDataFrame([(ridge.POOLED,)], "template_id string"), prior, d)
     totals = sums.groupBy("ts").agg(
         *[F.sum(F.col("gram")[i]).alias(f"G{i}") for i in range(d * d)],
         *[F.sum(F.col("b")[i]).alias(f"R{i}") for i in range(d)],
         F.sum("n").alias("n"))
+    # Running totals over the ticks: one row per tick, so a single ordered partition is right.
     wt = Window.orderBy("idx").rowsBetween(*_UNBOUNDED)
     run_g = F.array(*[F.coalesce(F.sum(F.coalesce(F.col(f"G{i}"), F.lit(0.0))).over(wt), F.lit(0.0))
                       for i in range(d * d)])
