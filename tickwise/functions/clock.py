@@ -41,7 +41,8 @@ def day_text(value) -> Column:
     times that fall in that zone's daylight-saving gap.
     """
     v = _col(value)
-    return F.format_string("%04d%02d%02d", F.year(v), F.month(v), F.dayofmonth(v))
+    digits = F.year(v) * 10000 + F.month(v) * 100 + F.dayofmonth(v)
+    return F.lpad(digits.cast("string"), 8, "0")
 
 
 def local_day(tick, local_zone: str = LOCAL_ZONE) -> Column:
@@ -93,8 +94,9 @@ def slot_local_day(ds="ds", hh="hh", mm="mm", local_zone: str = LOCAL_ZONE) -> C
 
 def tick_text(ts: Column) -> Column:
     """A wall-clock ``timestamp_ntz`` back to 14-digit tick text, built from its fields."""
-    return F.format_string("%04d%02d%02d%02d%02d%02d", F.year(ts), F.month(ts), F.dayofmonth(ts),
-                           F.hour(ts), F.minute(ts), F.second(ts))
+    day = F.year(ts).cast("bigint") * 10000 + F.month(ts) * 100 + F.dayofmonth(ts)
+    digits = day * 1000000 + F.hour(ts) * 10000 + F.minute(ts) * 100 + F.second(ts)
+    return F.lpad(digits.cast("string"), 14, "0")
 
 
 def tick_sequence(first, last, minutes: int = SLOT_MINUTES) -> Column:
