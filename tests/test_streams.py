@@ -95,3 +95,19 @@ def test_exhaustion_alerts_once_each(spark, scratch):
     assert got.count() == got.select(*key).distinct().count()
     assert sorted(map(tuple, got.select(*key, "first_exhausted").collect())) == sorted(
         map(tuple, want.select(*key, "first_exhausted").collect()))
+
+
+def test_click_counts_with_a_redelivery_window(spark, scratch):
+    from tickwise.streaming import monitors
+    from tickwise.sources.tables import stream_table
+    folder = data_folder("sf0.001")
+    fb = read_table(spark, folder, "feedback")
+    counts = monitors.click_counts(stream_table(spark, folder, "feedback"), redelivery_window="30 days")
+    q = (counts.writeStream.outputMode("complete").foreachBatch(monitors.overwrite_result(f"{scratch}/r"))
+         .option("checkpointLocation", f"{scratch}/cp").trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted(map(tuple, spark.read.parquet(f"{scratch}/r").select("template_id", "impressions", "clicks").collect()),
+                 key=str)
+    want = (quality.arm_click_rates(quality.feedback_dedup(fb)).groupBy("template_id")
+            .agg(F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks")))
+    assert got == sorted(map(tuple, want.select("template_id", "impressions", "clicks").collect()), key=str)

@@ -18,14 +18,26 @@ ALERT_SCHEMA = T.StructType([
 ])
 
 
-def click_counts(stream: DataFrame) -> DataFrame:
+def click_counts(stream: DataFrame, redelivery_window: str | None = None) -> DataFrame:
     """Running impressions and clicks per template with repeated deliveries counted once.
 
     The exactly-once count rests on Structured Streaming's deduplication state keyed by
     impression id (checkpointed, spread over the state store's partitions); copies of an
     impression carry the same template and click, so whichever copy arrives first counts.
+    By default that state keeps every impression id. Given ``redelivery_window`` (for
+    example ``"3 days"``), copies are deduplicated within that event-time delay and older
+    state is evicted, which bounds the state at the cost of ignoring rows that arrive
+    later than the window.
     """
-    return (stream.dropDuplicates(["impression_id"]).groupBy("template_id").agg(
+    if redelivery_window:
+        e = F.col("event_time")
+        instant = F.make_timestamp(F.year(e), F.month(e), F.dayofmonth(e), F.hour(e), F.minute(e), F.second(e),
+                                   F.lit(clock.TICK_ZONE))
+        deduped = (stream.withColumn("_event_instant", instant).withWatermark("_event_instant", redelivery_window)
+                   .dropDuplicatesWithinWatermark(["impression_id"]))
+    else:
+        deduped = stream.dropDuplicates(["impression_id"])
+    return (deduped.groupBy("template_id").agg(
         F.count(F.lit(1)).alias("impressions"),
         F.count(F.when(F.col("is_clicked") == 1, F.lit(1))).alias("clicks")))
 
