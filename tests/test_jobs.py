@@ -169,3 +169,52 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert out[0] == out[1]
+
+
+def test_reports_over_replays_match_pandas(spark):
+    folder = data_folder("sf0.001")
+    plan, config, cons = (read_table(spark, folder, n) for n in ("allocation_plan", "segment_config", "consumption"))
+    span = replay.consumption_span_ticks(cons)
+    bwk = replay.bwk_replay(plan, config, cons, read_table(spark, folder, "bwk_prior"), span).toPandas()
+    pid = replay.pid_replay(read_table(spark, folder, "pacing_plan"), config, cons,
+                            read_table(spark, folder, "pid_prior"), span).toPandas()
+    bwk_df, pid_df = spark.createDataFrame(bwk), spark.createDataFrame(pid)
+
+    got = reports.dual_daily_profile(bwk_df).toPandas()
+    b = bwk.assign(pacing_day=[bruteforce.clock(t)[0].strftime("%Y%m%d") for t in bwk.ts])
+    want = b.groupby(["job_id", "iscons", "pacing_day"]).agg(
+        min_dual=("dual", "min"), max_dual=("dual", "max"), avg_dual=("dual", "mean"), ticks=("dual", "size"),
+        null_duals=("dual", lambda v: int(v.isna().sum()))).reset_index()
+    _compare(got, want, ["job_id", "iscons", "pacing_day"], ["min_dual", "max_dual", "avg_dual", "ticks", "null_duals"])
+
+    got = reports.controller_comparison(bwk_df, pid_df).toPandas()
+    want = bwk[["job_id", "iscons", "ts", "dual"]].rename(columns={"dual": "bwk_dual"}).merge(
+        pid[["job_id", "iscons", "ts", "dual"]].rename(columns={"dual": "pid_dual"}), how="outer",
+        on=["job_id", "iscons", "ts"])
+    _compare(got, want, ["job_id", "iscons", "ts"], ["bwk_dual", "pid_dual"])
+
+
+def test_model_drift_matches_pandas(spark):
+    folder = data_folder("sf0.001")
+    fb = read_table(spark, folder, "feedback")
+    prior = ridge.parse_models(read_table(spark, folder, "model_text")).drop("ok", "untrained")
+    hist = replay.linucb_replay(read_table(spark, folder, "template_catalog"), fb, prior)
+    h = hist.toPandas()
+    got = reports.model_drift(spark.createDataFrame(h), fb).toPandas()
+    ticks_sorted = sorted(h.ts.unique())
+    pos = {t: i for i, t in enumerate(ticks_sorted)}
+    design = ridge.design_rows(fb).toPandas()
+    per = design.groupby(["template_id", "ts"], dropna=False).size()
+    per_tick = design.groupby("ts").size()
+    rows = []
+    by_key = {(r.template_id, r.ts): r for r in h.itertuples()}
+    for r in h.itertuples():
+        i = pos[r.ts]
+        if i == 0 or (r.template_id, ticks_sorted[i - 1]) not in by_key:
+            continue
+        prev = by_key[(r.template_id, ticks_sorted[i - 1])]
+        drift = float(np.linalg.norm(np.array(r.param_theta) - np.array(prev.param_theta)))
+        n = int(per_tick.get(r.ts, 0)) if r.template_id == "ALL" else int(per.get((r.template_id, r.ts), 0))
+        rows.append((r.template_id, r.ts, drift, n))
+    want = pd.DataFrame(rows, columns=["template_id", "ts", "drift", "impressions"])
+    _compare(got, want, ["template_id", "ts"], ["drift", "impressions"], tol=1e-8)
