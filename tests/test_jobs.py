@@ -218,3 +218,35 @@ def test_model_drift_matches_pandas(spark):
         rows.append((r.template_id, r.ts, drift, n))
     want = pd.DataFrame(rows, columns=["template_id", "ts", "drift", "impressions"])
     _compare(got, want, ["template_id", "ts"], ["drift", "impressions"], tol=1e-8)
+
+
+def test_approximate_quartiles_are_within_one_percent_of_rank(spark):
+    folder = data_folder("sf0.01")
+    fb = read_table(spark, folder, "feedback")
+    got = quality.approx_feature_quantiles(fb).toPandas()
+    vals = quality.feedback_ingest(fb).where("valid").select("template_id", "f1", "f2").toPandas()
+    checked = 0
+    for r in got.itertuples():
+        v = np.sort(vals[vals.template_id.isna()][r.feature].to_numpy() if r.template_id is None
+                    else vals[vals.template_id == r.template_id][r.feature].to_numpy())
+        assert len(v) == r.n
+        for q, est in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
+            lo, hi = np.searchsorted(v, est, "left"), np.searchsorted(v, est, "right")
+            target = q * len(v)
+            assert lo - 0.01 * len(v) - 1 <= target <= hi + 0.01 * len(v) + 1
+        checked += 1
+    assert checked > 100
+
+
+def test_policy_value_counts_match_scores(spark):
+    folder = data_folder("sf0.001")
+    fb, models = _scoring_inputs(spark, folder)
+    scores = scoring.arm_ucb_scores(fb, spark.createDataFrame(models))
+    got = scoring.ucb_policy_value(scores, fb).toPandas().set_index("ts")
+    s = scores.toPandas().merge(quality.feedback_dedup(fb).toPandas()[["impression_id", "template_id", "is_clicked"]],
+                                on="impression_id")
+    for ts, g in s.groupby("ts"):
+        row = got.loc[ts]
+        match = g.best_arm == g.template_id
+        assert row.impressions == len(g) and row.clicks == int((g.is_clicked == 1).sum())
+        assert row.matched == int(match.sum()) and row.matched_clicks == int((match & (g.is_clicked == 1)).sum())
