@@ -250,3 +250,30 @@ def test_policy_value_counts_match_scores(spark):
         match = g.best_arm == g.template_id
         assert row.impressions == len(g) and row.clicks == int((g.is_clicked == 1).sum())
         assert row.matched == int(match.sum()) and row.matched_clicks == int((match & (g.is_clicked == 1)).sum())
+
+
+def test_ingest_splits_rows_into_valid_and_quarantine(spark):
+    from tickwise.jobs import models as model_jobs
+    folder = data_folder("odd")
+    out = model_jobs.feedback_ingest(spark, folder)
+    fb = read_table(spark, folder, "feedback")
+    assert out.count() == fb.count()
+    assert out.where("valid").count() == ridge.design_rows(fb).count()
+    bad = out.where(~F.col("valid"))
+    assert bad.where(F.col("f1").isNotNull() | F.col("f2").isNotNull()).count() == 0
+    assert set(r.clicked for r in out.select("clicked").distinct().collect()) <= {0, 1}
+
+
+def test_pacing_update_agrees_with_the_two_controllers(spark):
+    folder = data_folder("sf0.01")
+    tick = "20240306093000"
+    got = pacing_jobs.pacing_update(spark, folder, tick).toPandas()
+    t = {n: read_table(spark, folder, n) for n in ("allocation_plan", "pacing_plan", "segment_config", "consumption",
+                                                   "bwk_prior", "pid_prior")}
+    b = ticks.bwk_update(t["allocation_plan"], t["segment_config"], t["consumption"], t["bwk_prior"], tick).toPandas()
+    p = ticks.pid_update(t["pacing_plan"], t["segment_config"], t["consumption"], t["pid_prior"], tick).toPandas()
+    want = b.rename(columns={"dual": "bwk_dual"})[["job_id", "iscons", "theta", "epsilon", "bwk_dual"]].merge(
+        p.rename(columns={"dual": "pid_dual"})[["job_id", "iscons", "p_t", "d_t", "pid_dual"]],
+        on=["job_id", "iscons"], how="outer")
+    assert len(got) == len(want) > 0
+    _compare(got, want, ["job_id", "iscons"], ["theta", "epsilon", "bwk_dual", "p_t", "d_t", "pid_dual"])
