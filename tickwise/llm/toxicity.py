@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .common import stored
+
 WORD = re.compile(rb"[a-z0-9'\x80-\xff]+")
 SLOTS = 1 << 22
 
@@ -99,19 +101,21 @@ def fit_toxicity(
     prior = float(np.clip(prior, 0.001, 0.999))
     confirmed = labels.where("toxic = 1").select("doc_id").distinct().withColumn("confirmed", F.lit(True))
     chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(int(share))).select("doc_id", F.pandas_udf(slots_of, "array<int>")("text").alias("slots"))
-    sample = chosen.join(confirmed, "doc_id", "left").select("slots", F.coalesce("confirmed", F.lit(False)).alias("confirmed")).toPandas()
-    known = sample["confirmed"].to_numpy(bool)
-    if not known.any():
+    sample = stored(chosen.join(confirmed, "doc_id", "left").select("slots", F.coalesce("confirmed", F.lit(False)).alias("confirmed")), "toxicity")
+    n, m = sample.agg(F.count_if("confirmed"), F.count_if(~F.col("confirmed"))).first()
+    if not n:
         return ToxicWords({}, float(np.log(prior / (1 - prior))))
-    at = np.repeat(np.arange(len(sample)), sample["slots"].str.len())
-    slots = np.concatenate(sample["slots"].to_numpy()).astype(np.int64)
-    inside, outside = np.bincount(slots[known[at]], minlength=SLOTS), np.bincount(slots[~known[at]], minlength=SLOTS)
-    n, m = known.sum(), max(1, (~known).sum())
+    inside, outside = F.count_if("confirmed"), F.count_if(~F.col("confirmed"))
     pooled = (inside + outside + 1) / (n + m + 2)
-    keep = (inside / n - outside / m) > least * np.sqrt(pooled * (1 - pooled) * (1 / n + 1 / m))
-    keep[[zlib.crc32(b"distinct words", k) % SLOTS for k in range(32)]] = True
-    names, at, slots = np.flatnonzero(keep), at[keep[slots]], slots[keep[slots]]
-    slots = np.searchsorted(names, slots)
+    excess = (inside / n - outside / max(1, m)) / F.sqrt(pooled * (1 - pooled) * (1 / n + 1 / max(1, m)))
+    screened = sample.select("confirmed", F.explode("slots").alias("slot")).groupBy("slot").agg(excess.alias("excess")).where(F.col("excess") > least)
+    lengths = {zlib.crc32(b"distinct words", k) % SLOTS for k in range(32)}
+    names = np.array(sorted(lengths.union(row["slot"] for row in screened.select("slot").collect())))
+    wanted = F.split(F.lit(",".join(map(str, names))), ",").cast("array<int>")
+    sample = sample.select("confirmed", F.array_intersect("slots", wanted).alias("slots")).toPandas()
+    known = sample["confirmed"].to_numpy(bool)
+    at = np.repeat(np.arange(len(sample)), sample["slots"].str.len())
+    slots = np.searchsorted(names, np.concatenate(sample["slots"].to_numpy()))
     part = np.random.default_rng(3).integers(0, members, len(sample))
     found = []
     for k in range(members):
