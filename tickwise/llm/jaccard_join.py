@@ -179,6 +179,20 @@ def _links(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
     return total.where("100 * common >= 80 * (n_a + n_b - common)").select("a", "b")
 
 
+def _family_pairs(known: DataFrame) -> DataFrame:
+    """For every family (``root``) but the first, one pair (``a``, ``b``) that may link it to another.
+
+    In every list each family is represented by the set with the fewest shingles of its own, likely the text that the
+    others vary, and compared with the one that has the fewest of all. The pair that comes up most often is taken.
+    """
+    one, order = F.struct("set_id", "n", *SKETCH, "root", "own"), F.struct("own", "set_id")
+    members = known.groupBy("shingle", "root").agg(F.min_by(one, order).alias("x")).select("shingle", "x.*")
+    heads = members.groupBy("shingle").agg(F.min_by(one, order).alias("y")).select("shingle", "y.*")
+    pairs = members.alias("x").join(heads.alias("y"), "shingle").where((F.col("x.root") != F.col("y.root")) & _may_link("x", "y"))
+    pairs = pairs.groupBy(F.col("x.root").alias("root"), F.col("y.set_id").alias("a"), F.col("x.set_id").alias("b")).agg(F.count("*").alias("lists"))
+    return pairs.groupBy("root").agg(F.max_by(F.struct("a", "b"), F.struct("lists", "a", "b")).alias("pair")).select("pair.*")
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """``node`` and ``root`` (the smallest node reachable) of every node in ``edges`` (``a``, ``b``).
 
@@ -204,9 +218,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     rows without a doc_id, are linked with nothing; rows that share a doc_id are compared each on its own.
 
     Sets without enough shared shingles are set aside first. The others are looked up by their rarest
-    shared shingles, of which linked sets have at least one in common. A first round compares each set only with the
-    first set of every such list, which joins families of near copies; a second compares the sets of a list that
-    are not yet known to belong together.
+    shared shingles, of which linked sets have at least one in common. Two rounds join families of near copies by
+    comparing few pairs of each list; the last compares all sets of a list that are not yet known to belong together.
     """
     sets = stored(document_sets(docs), "sets")
     first = sets.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
@@ -220,16 +233,18 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     shared = rows.select("set_id", "n", "shingle").join(counts, "shingle").select(
         "set_id", "n", "shingle", F.row_number().over(rarest).alias("place"), F.count("*").over(Window.partitionBy("set_id")).alias("common")
     )
-    listed = shared.where("place <= floor(n / 5) + 1 - (n - common)").select("set_id", "shingle")
+    listed = shared.where("place <= floor(n / 5) + 1 - (n - common)").select("set_id", "shingle", (F.col("n") - F.col("common")).alias("own"))
     sketches = fragments.select("set_id", "n", *SKETCH).dropDuplicates(["set_id"])
     listed = stored(listed.join(sketches, "set_id"), "listed")
 
-    heads = listed.groupBy("shingle").agg(F.min_by(F.struct("set_id", "n", *SKETCH), "set_id").alias("h")).select("shingle", "h.*")
-    hub = listed.alias("x").join(heads.alias("y"), "shingle").where((F.col("x.set_id") != F.col("y.set_id")) & _may_link("x", "y"))
-    near = stored(_links(hub.select(F.col("y.set_id").alias("a"), F.col("x.set_id").alias("b")).distinct(), fragments), "links")
-    family = connected(near).select(F.col("node").alias("set_id"), "root")
+    family, near = fragments.select("set_id", F.col("set_id").alias("root")).distinct(), None
+    for _ in range(2):
+        found = stored(_links(_family_pairs(listed.join(family, "set_id")), fragments), "links")
+        near = found if near is None else near.union(found)
+        family = fragments.select("set_id").distinct().join(connected(near).withColumnRenamed("node", "set_id"), "set_id", "left")
+        family = stored(family.withColumn("root", F.coalesce("root", "set_id")), "families")
 
-    known = listed.join(family, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    known = listed.join(family, "set_id")
     open_lists = known.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("shingle")
     known = stored(known.join(open_lists, "shingle", "left_semi"), "open")
     pairs = known.alias("x").join(known.alias("y"), "shingle").where(
