@@ -76,10 +76,11 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = 1
         items.append((item, text))
         held += len(text)
         if held >= most_bytes:
-            shared.append(spark.sparkContext.broadcast(windows_of(items, size)))
+            if windows := windows_of(items, size):
+                shared.append(spark.sparkContext.broadcast(windows))
             items, held = [], 0
-    if items:
-        shared.append(spark.sparkContext.broadcast(windows_of(items, size)))
+    if windows := windows_of(items, size):
+        shared.append(spark.sparkContext.broadcast(windows))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
