@@ -81,9 +81,12 @@ def test_ucb_scores_match_direct_computation(spark):
     for r in dedup.itertuples():
         f = bruteforce.parse_numbers(r.feature, 2)
         arms = by_tick.get(r.first_ts, usable.iloc[:0])
-        if f is None or arms.empty:
+        if f is None:
             assert r.impression_id not in got.index
             continue
+        if arms.empty:
+            assert got.loc[r.impression_id].isna()[["best_arm", "best_score", "logged_rank"]].all()
+            continue
         x = np.array([1.0, f[0], f[1]])
         scores = [x @ np.array(th) + 0.5 * np.sqrt(max(x @ np.array(ai).reshape(3, 3) @ x, 0.0))
                   for th, ai in zip(arms.param_theta, arms.param_ani)]
@@ -242,7 +245,7 @@ def test_policy_value_counts_match_scores(spark):
     folder = data_folder("sf0.001")
     fb, models = _scoring_inputs(spark, folder)
     scores = scoring.arm_ucb_scores(fb, spark.createDataFrame(models))
-    got = scoring.ucb_policy_value(scores, fb).toPandas().set_index("ts")
+    got = scoring.ucb_policy_value(scoring.scored_impressions(fb, spark.createDataFrame(models))).toPandas().set_index("ts")
     s = scores.toPandas().merge(quality.feedback_dedup(fb).toPandas()[["impression_id", "template_id", "is_clicked"]],
                                 on="impression_id")
     for ts, g in s.groupby("ts"):

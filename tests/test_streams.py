@@ -97,17 +97,23 @@ def test_exhaustion_alerts_once_each(spark, scratch):
         map(tuple, want.select(*key, "first_exhausted").collect()))
 
 
-def test_click_counts_with_a_redelivery_window(spark, scratch):
-    from tickwise.streaming import monitors
-    from tickwise.sources.tables import stream_table
-    folder = data_folder("sf0.001")
-    fb = read_table(spark, folder, "feedback")
-    counts = monitors.click_counts(stream_table(spark, folder, "feedback"), redelivery_window="30 days")
-    q = (counts.writeStream.outputMode("complete").foreachBatch(monitors.overwrite_result(f"{scratch}/r"))
-         .option("checkpointLocation", f"{scratch}/cp").trigger(availableNow=True).start())
-    q.awaitTermination()
-    got = sorted(map(tuple, spark.read.parquet(f"{scratch}/r").select("template_id", "impressions", "clicks").collect()),
-                 key=str)
+def test_click_counts_take_the_first_copy_whatever_the_order(spark, scratch):
+    fb = read_table(spark, data_folder("odd"), "feedback")
+    _split_files(fb, f"{scratch}/in/feedback.parquet", F.desc("ts"), pieces=3)
+    got = streams.click_counts_stream(spark, data_folder("odd"), run=f"{scratch}/run", stream_folder=f"{scratch}/in", files_per_batch=1)
     want = (quality.arm_click_rates(quality.feedback_dedup(fb)).groupBy("template_id")
             .agg(F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks")))
-    assert got == sorted(map(tuple, want.select("template_id", "impressions", "clicks").collect()), key=str)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_late_slots_correct_an_alert(spark, scratch):
+    folder = data_folder("sf0.001")
+    cons = read_table(spark, folder, "consumption")
+    late = cons.where("hh % 2 = 0").coalesce(1)
+    for part in (cons.where("hh % 2 = 1").coalesce(1), late):
+        part.write.mode("append").parquet(f"{scratch}/in/consumption.parquet")
+    got = streams.exhaustion_alert_stream(spark, folder, run=f"{scratch}/run", stream_folder=f"{scratch}/in", files_per_batch=1)
+    want = reports.exhaustion_times(read_table(spark, folder, "allocation_plan"), read_table(spark, folder, "segment_config"), cons)
+    cols = ["job_id", "iscons", "pacing_day", "first_exhausted"]
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(
+        map(tuple, want.where("first_exhausted is not null").select(*cols).collect()))

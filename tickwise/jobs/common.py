@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,17 +18,21 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
-def next_tick_after(snapshots: DataFrame, minutes: int) -> str | None:
-    """The tick ``minutes`` after the newest stored snapshot: the tick a scheduler runs next."""
-    newest = snapshots.agg(F.max("ts")).first()[0]
+def next_tick_after(snapshots: DataFrame, minutes: int, state: DataFrame | None = None) -> str | None:
+    """The tick ``minutes`` after the newest snapshot: the tick a scheduler runs next.
+
+    Snapshots of a ``state`` table count by their folder names, so a tick that had no rows counts too.
+    """
+    stored = re.findall(r"/ts=(\d{14})/", "\n".join(state.inputFiles())) if state is not None else []
+    newest = max(filter(None, [snapshots.agg(F.max("ts")).first()[0], *stored]), default=None)
     if newest is None:
         return None
     return (datetime.strptime(newest, TICK_PY_FORMAT) + timedelta(minutes=minutes)).strftime(TICK_PY_FORMAT)
 
 
-def pacing_tick(spark: SparkSession, folder: str, tick: str | None) -> str:
-    """The given tick, or the 15-minute tick after the newest BwK prior snapshot."""
-    return tick or next_tick_after(table(spark, folder, "bwk_prior"), SLOT_MINUTES)
+def pacing_tick(spark: SparkSession, folder: str, tick: str | None, prior: str = "bwk_prior") -> str:
+    """The given tick, or the 15-minute tick after the newest snapshot of the controller's prior."""
+    return tick or next_tick_after(table(spark, folder, prior), SLOT_MINUTES)
 
 
 def model_tick(spark: SparkSession, folder: str, tick: str | None) -> str:

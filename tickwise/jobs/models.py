@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise import schemas
-from tickwise.jobs.common import model_tick, table
+from tickwise.jobs.common import model_tick, next_tick_after, table
 from tickwise.operators import interchange, quality, ridge
 from tickwise.plans import replay, reports, scoring, ticks
 from tickwise.session import materialize, run_folder
@@ -17,6 +17,8 @@ from tickwise.sources.snapshots import (latest_snapshot, read_state, write_parti
 
 # Dimension and design of the richer-context model: [1, f1, f2, f1^2, f1 f2, f2^2].
 HIGH_DIM = 6
+# Where a backfill restarts unless told otherwise.
+EXAMPLE_BACKFILL_START = "20240308040000"
 
 
 def _models(spark, folder, d: int = 3) -> DataFrame:
@@ -35,9 +37,9 @@ def feedback_ingest(spark: SparkSession, folder: str) -> DataFrame:
     path = run_folder(spark, "feedback_ingest")
     write_partitioned(rows.where("valid").drop("feature"), f"{path}/valid", "ts", skewed=True)
     rows.where(~F.col("valid")).write.parquet(f"{path}/quarantine")
-    cols = ["impression_id", "template_id", "f1", "f2", "clicked", "event_time", "ts", "valid"]
-    return (spark.read.parquet(f"{path}/valid").select(*cols)
-            .unionByName(spark.read.parquet(f"{path}/quarantine").select(*cols)))
+    back = spark.read.schema(schemas.INGESTED_FEEDBACK)
+    cols = schemas.INGESTED_FEEDBACK.fieldNames()
+    return back.parquet(f"{path}/valid").select(*cols).unionByName(back.parquet(f"{path}/quarantine"))
 
 
 def feedback_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,15 +176,19 @@ def solve_coefficients(spark: SparkSession, folder: str, tick: str | None = None
     return ridge.solve_coefficients(_accumulate(spark, folder, tick)).select("template_id", "param_theta")
 
 
-def linucb_update(spark: SparkSession, folder: str, tick: str | None = None) -> DataFrame:
-    """One model tick, written as snapshot ``ts=<tick>`` of a model table and read back.
+def linucb_update(spark: SparkSession, folder: str, tick: str | None = None, state: str | None = None) -> DataFrame:
+    """One model tick, written as snapshot ``ts=<tick>`` of the model table at ``state`` and read back.
+
+    Call it with the same ``state`` batch after batch: each call starts from the newest snapshot before its tick,
+    by default the batch after the newest one. Without ``state`` the table is a new one.
 
     Feedback rows with unusable features and rows keyed with the reserved ALL go to a
     quarantine table of the run.
     """
-    tick = model_tick(spark, folder, tick)
-    path = run_folder(spark, "linucb_update")
-    models = read_state(spark, path, schemas.MODEL_STATE).unionByName(_models(spark, folder))
+    path = state or run_folder(spark, "linucb_update")
+    stored, prior = read_state(spark, path, schemas.MODEL_STATE), _models(spark, folder)
+    tick = tick or next_tick_after(prior, 60, stored)
+    models = stored.unionByName(prior)
     prev_ts = ticks.previous_model_tick(models, tick)
     fb = ticks.new_feedback(table(spark, folder, "feedback"), prev_ts, tick)
     rejected = ridge.feature_columns(fb).where(
@@ -199,11 +205,33 @@ def _replayed(spark, folder) -> DataFrame:
                                             table(spark, folder, "feedback"), _models(spark, folder)))
 
 
-def linucb_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Model history for every feedback batch tick, written as one snapshot per tick."""
-    hist = _replayed(spark, folder)
-    write_snapshots(hist, run_folder(spark, "linucb_replay"))
-    return hist
+def linucb_replay(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Model history for every feedback batch tick, written as one snapshot per tick to ``state`` and read back."""
+    path = state or run_folder(spark, "linucb_replay")
+    _replay_models(spark, folder, path)
+    return read_state(spark, path, schemas.MODEL_STATE)
+
+
+def _replay_models(spark, folder, path: str, start: str | None = None) -> None:
+    """Write the snapshots of all batch ticks from ``start`` on, seeded from the stored one before it."""
+    feedback = table(spark, folder, "feedback")
+    seed, batches = _models(spark, folder), feedback.select("ts").distinct()
+    if start:
+        seed = read_state(spark, path, schemas.MODEL_STATE).where(F.col("ts") < F.lit(start)).unionByName(seed)
+        batches, feedback = batches.where(F.col("ts") >= F.lit(start)), feedback.where(F.col("ts") >= F.lit(start))
+    write_snapshots(replay.linucb_replay(table(spark, folder, "template_catalog"), feedback, seed, batches), path)
+
+
+def linucb_backfill(spark: SparkSession, folder: str, start: str = EXAMPLE_BACKFILL_START,
+                    state: str | None = None) -> DataFrame:
+    """Re-run the model snapshots from batch ``start`` on after late feedback; returns the whole model table.
+
+    Snapshots before ``start`` are kept as they are; a table without any is filled from the first batch on.
+    """
+    path = state or run_folder(spark, "linucb_backfill")
+    filled = not read_state(spark, path, schemas.MODEL_STATE).where(F.col("ts") < F.lit(start)).isEmpty()
+    _replay_models(spark, folder, path, start if filled else None)
+    return read_state(spark, path, schemas.MODEL_STATE)
 
 
 def model_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,8 +256,8 @@ def arm_ucb_scores(spark: SparkSession, folder: str, alpha: float = 1.0) -> Data
 
 def ucb_arm_selection_policy(spark: SparkSession, folder: str, alpha: float = 1.0) -> DataFrame:
     """Per batch, the greedy-UCB choice's estimated click rate against the logged one."""
-    scores = arm_ucb_scores(spark, folder, alpha)
-    return scoring.ucb_policy_value(scores, table(spark, folder, "feedback"))
+    return scoring.ucb_policy_value(scoring.scored_impressions(
+        table(spark, folder, "feedback"), _scoring_models(spark, folder), alpha))
 
 
 def embed_models(models: DataFrame, d_from: int = 3, d_to: int = HIGH_DIM) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickwise import schemas
 from tickwise.functions import clock
-from tickwise.jobs.common import pacing_tick, table
+from tickwise.jobs.common import next_tick_after, pacing_tick, table
 from tickwise.operators import pacing, quality
 from tickwise.plans import replay, reports, ticks
 from tickwise.session import materialize, run_folder
@@ -95,36 +95,41 @@ def bwk_dual(spark: SparkSession, folder: str, tick: str | None = None) -> DataF
 
 def pid_terms(spark: SparkSession, folder: str, tick: str | None = None) -> DataFrame:
     """PID tracking error and its change at a tick."""
-    tick = pacing_tick(spark, folder, tick)
+    tick = pacing_tick(spark, folder, tick, "pid_prior")
     return ticks.pid_term_rows(*_inputs(spark, folder, "pacing_plan"), table(spark, folder, "pid_prior"), tick).select(
         "job_id", "iscons", "p_t", "prev_p_t", "d_t")
 
 
 def pid_dual(spark: SparkSession, folder: str, tick: str | None = None) -> DataFrame:
     """The PID dual at a tick from the previous dual and the gain-weighted terms."""
-    tick = pacing_tick(spark, folder, tick)
+    tick = pacing_tick(spark, folder, tick, "pid_prior")
     rows = ticks.pid_term_rows(*_inputs(spark, folder, "pacing_plan"), table(spark, folder, "pid_prior"), tick)
     return pacing.pid_dual(rows, clock.is_midnight(F.lit(tick))).select("job_id", "iscons", "prev_dual", "dual")
 
 
-def _tick_job(spark, folder, tick, name, plan_name, prior_name, schema, update) -> DataFrame:
-    tick = pacing_tick(spark, folder, tick)
-    path = run_folder(spark, name)
-    state = read_state(spark, path, schema).unionByName(table(spark, folder, prior_name))
+def _tick_job(spark, folder, tick, path, name, plan_name, prior_name, schema, update) -> DataFrame:
+    path = path or run_folder(spark, name)
+    stored, prior = read_state(spark, path, schema), table(spark, folder, prior_name)
+    tick = tick or next_tick_after(prior, clock.SLOT_MINUTES, stored)
+    state = stored.unionByName(prior)
     rows = update(*_inputs(spark, folder, plan_name), state, tick)
     write_snapshot(rows, path, tick)
     return read_state(spark, path, schema).where(F.col("ts") == F.lit(tick))
 
 
-def bwk_update(spark: SparkSession, folder: str, tick: str | None = None) -> DataFrame:
-    """One BwK tick, written as snapshot ``ts=<tick>`` of a BwK state table and read back."""
-    return _tick_job(spark, folder, tick, "bwk_update", "allocation_plan", "bwk_prior", schemas.BWK_STATE,
+def bwk_update(spark: SparkSession, folder: str, tick: str | None = None, state: str | None = None) -> DataFrame:
+    """One BwK tick, written as snapshot ``ts=<tick>`` of the state table at ``state`` and read back.
+
+    Call it with the same ``state`` tick after tick: each call starts from the newest snapshot before its
+    tick, by default the tick after the newest one. Without ``state`` the table is a new one.
+    """
+    return _tick_job(spark, folder, tick, state, "bwk_update", "allocation_plan", "bwk_prior", schemas.BWK_STATE,
                      ticks.bwk_update)
 
 
-def pid_update(spark: SparkSession, folder: str, tick: str | None = None) -> DataFrame:
-    """One PID tick, written as snapshot ``ts=<tick>`` of a PID state table and read back."""
-    return _tick_job(spark, folder, tick, "pid_update", "pacing_plan", "pid_prior", schemas.PID_STATE,
+def pid_update(spark: SparkSession, folder: str, tick: str | None = None, state: str | None = None) -> DataFrame:
+    """One PID tick, written as snapshot ``ts=<tick>`` of the state table at ``state`` (see ``bwk_update``)."""
+    return _tick_job(spark, folder, tick, state, "pid_update", "pacing_plan", "pid_prior", schemas.PID_STATE,
                      ticks.pid_update)
 
 
@@ -163,20 +168,28 @@ def _history(spark, folder, plan_name, prior_name, run, first=None, last=None) -
     return materialize(run(plan, config, cons, table(spark, folder, prior_name), ticks_df))
 
 
-def _replay_job(spark, folder, name, plan_name, prior_name, run, first=None, last=None) -> DataFrame:
-    hist = _history(spark, folder, plan_name, prior_name, run, first, last)
-    write_snapshots(hist, run_folder(spark, name))
-    return hist
+def _replay_job(spark, folder, path, name, plan_name, prior_name, schema, run, first=None, last=None) -> DataFrame:
+    """Write a replayed history as snapshots and read those of its ticks back."""
+    plan, config, cons = _inputs(spark, folder, plan_name)
+    path = path or run_folder(spark, name)
+    ticks_df = replay.consumption_span_ticks(cons, first, last)
+    write_snapshots(run(plan, config, cons, table(spark, folder, prior_name), ticks_df), path)
+    span = ticks_df.agg(F.min("ts"), F.max("ts")).first()
+    return read_state(spark, path, schema).where(F.col("ts").between(F.lit(span[0]), F.lit(span[1])))
 
 
-def bwk_replay(spark: SparkSession, folder: str, first: str | None = None, last: str | None = None) -> DataFrame:
-    """BwK state history for every 15-minute tick of the consumption span, one snapshot per tick."""
-    return _replay_job(spark, folder, "bwk_replay", "allocation_plan", "bwk_prior", replay.bwk_replay, first, last)
+def bwk_replay(spark: SparkSession, folder: str, first: str | None = None, last: str | None = None,
+               state: str | None = None) -> DataFrame:
+    """BwK state history for every 15-minute tick of the consumption span, one snapshot per tick in ``state``."""
+    return _replay_job(spark, folder, state, "bwk_replay", "allocation_plan", "bwk_prior", schemas.BWK_STATE,
+                       replay.bwk_replay, first, last)
 
 
-def pid_replay(spark: SparkSession, folder: str, first: str | None = None, last: str | None = None) -> DataFrame:
-    """PID state history for every 15-minute tick of the consumption span, one snapshot per tick."""
-    return _replay_job(spark, folder, "pid_replay", "pacing_plan", "pid_prior", replay.pid_replay, first, last)
+def pid_replay(spark: SparkSession, folder: str, first: str | None = None, last: str | None = None,
+               state: str | None = None) -> DataFrame:
+    """PID state history for every 15-minute tick of the consumption span, one snapshot per tick in ``state``."""
+    return _replay_job(spark, folder, state, "pid_replay", "pacing_plan", "pid_prior", schemas.PID_STATE,
+                       replay.pid_replay, first, last)
 
 
 def controller_comparison(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,6 +203,11 @@ def dual_daily_profile(spark: SparkSession, folder: str) -> DataFrame:
     return reports.dual_daily_profile(_history(spark, folder, "allocation_plan", "bwk_prior", replay.bwk_replay))
 
 
+def pid_daily_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Range and average of the replayed PID dual per campaign, segment and pacing day."""
+    return reports.dual_daily_profile(_history(spark, folder, "pacing_plan", "pid_prior", replay.pid_replay))
+
+
 def exhaustion_times(spark: SparkSession, folder: str) -> DataFrame:
     """First tick each campaign-segment reached its day cap, per pacing day."""
     return reports.exhaustion_times(*_inputs(spark, folder))
@@ -212,21 +230,24 @@ def backfill(plan: DataFrame, config: DataFrame, consumption: DataFrame, prior:
     write_snapshots(run(plan, config, consumption, seed, ticks_df), state_path)
 
 
-def pacing_backfill(spark: SparkSession, folder: str, start: str = EXAMPLE_BACKFILL_START) -> DataFrame:
-    """Replay both controllers, then re-run them from ``start`` after corrected consumption.
+def pacing_backfill(spark: SparkSession, folder: str, start: str = EXAMPLE_BACKFILL_START,
+                    state: str | None = None) -> DataFrame:
+    """Re-run both controllers from ``start`` on after corrected consumption.
 
-    The result is both state tables read back, tagged by controller.
+    ``state`` holds the state tables ``bwk`` and ``pid``. Snapshots before ``start`` are kept as they are; a
+    table without any is first filled up to there. The result is both tables read back, tagged by controller.
     """
+    state = state or run_folder(spark, "pacing_backfill")
     out = []
     for name, plan_name, prior_name, schema, run in (
             ("bwk", "allocation_plan", "bwk_prior", schemas.BWK_STATE, replay.bwk_replay),
             ("pid", "pacing_plan", "pid_prior", schemas.PID_STATE, replay.pid_replay)):
         plan, config, cons = _inputs(spark, folder, plan_name)
         prior = table(spark, folder, prior_name)
-        path = run_folder(spark, f"pacing_backfill_{name}")
-        last = replay.consumption_span_ticks(cons).agg(F.max("ts")).first()[0]
-        write_snapshots(run(plan, config, cons, prior, replay.consumption_span_ticks(cons)), path)
-        backfill(plan, config, cons, prior, path, schema, run, start, last)
+        path = f"{state}/{name}"
+        first, last = replay.consumption_span_ticks(cons).agg(F.min("ts"), F.max("ts")).first()
+        filled = not read_state(spark, path, schema).where(F.col("ts") < F.lit(start)).isEmpty()
+        backfill(plan, config, cons, prior, path, schema, run, start if filled else min(first, start), last)
         out.append(read_state(spark, path, schema).select(F.lit(name).alias("controller"), "job_id", "iscons",
                                                           "ts", "dual"))
     return out[0].unionByName(out[1])

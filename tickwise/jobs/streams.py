@@ -86,20 +86,22 @@ def click_counts_stream(spark: SparkSession, folder: str, run: str | None = None
                         files_per_batch: int | None = None) -> DataFrame:
     """Running distinct impressions and clicks per template from streamed feedback."""
     run = run or run_folder(spark, "click_counts_stream")
-    counts = monitors.click_counts(stream_table(spark, stream_folder or folder, "feedback", files_per_batch))
-    run_until_drained(counts, monitors.overwrite_result(f"{run}/result"), f"{run}/checkpoint", stop_after_batches,
-                      output_mode="complete")
-    return spark.read.parquet(f"{run}/result").select("template_id", "impressions", "clicks")
+    source = stream_table(spark, stream_folder or folder, "feedback", files_per_batch)
+    run_until_drained(source, monitors.click_counts_fn(f"{run}/landed", f"{run}/counts"), f"{run}/checkpoint",
+                      stop_after_batches)
+    return read_state(spark, f"{run}/counts", monitors.COUNTS).groupBy("template_id").agg(
+        F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"))
 
 
 def exhaustion_alert_stream(spark: SparkSession, folder: str, run: str | None = None,
                             stop_after_batches: int | None = None, stream_folder: str | None = None,
                             files_per_batch: int | None = None) -> DataFrame:
-    """Alerts, once each, when a campaign-segment reaches its day cap in streamed consumption."""
+    """The first tick at which each campaign-segment reached its day cap in streamed consumption."""
     run = run or run_folder(spark, "exhaustion_alert_stream")
     process = monitors.exhaustion_alerts_fn(table(spark, folder, "allocation_plan"),
                                             table(spark, folder, "segment_config"), f"{run}/landed",
                                             f"{run}/alerts", schemas.CONSUMPTION)
     source = stream_table(spark, stream_folder or folder, "consumption", files_per_batch)
     run_until_drained(source, process, f"{run}/checkpoint", stop_after_batches)
-    return read_state(spark, f"{run}/alerts", monitors.ALERT_SCHEMA).drop("epoch")
+    return read_state(spark, f"{run}/alerts", monitors.ALERT_SCHEMA).groupBy("job_id", "iscons", "pacing_day").agg(
+        F.min("first_exhausted").alias("first_exhausted"))

@@ -14,8 +14,8 @@ from tickwise.operators import ridge
 
 # Accuracy of the approximate quantiles: rank error at most 1/ACCURACY of the group size.
 QUANTILE_ACCURACY = 10_000
-# HyperLogLog sketch size (log2 of the bucket count); 2^12 buckets give about 1.6% error.
-HLL_LG_K = 12
+# HyperLogLog sketch size (log2 of the bucket count); 2^14 buckets give about 0.8% error.
+HLL_LG_K = 14
 
 
 def plan_validate(plan: DataFrame, name: str) -> DataFrame:

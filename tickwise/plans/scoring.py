@@ -25,21 +25,22 @@ GROUP_ROWS = 50_000
 # Rows scored per NumPy block inside a group, bounding the impressions x arms matrix.
 BLOCK_ROWS = 4_096
 
-SCORE_SCHEMA = "impression_id bigint, ts string, best_arm string, best_score double, logged_rank double"
+SCORE_SCHEMA = ("impression_id bigint, ts string, best_arm string, best_score double, logged_rank double, "
+                "template_id string, is_clicked bigint")
 
 
-def _buckets(imps: DataFrame) -> DataFrame:
-    """Bucket count per batch, from its row count (a table of one row per batch)."""
-    return imps.groupBy("ts").agg(F.count(F.lit(1)).alias("_n")).select(
+def _buckets(feedback: DataFrame) -> DataFrame:
+    """Bucket count per batch, from its raw row count: repeats only make the buckets smaller."""
+    return feedback.groupBy("ts").agg(F.count(F.lit(1)).alias("_n")).select(
         "ts", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(GROUP_ROWS))).cast("int").alias("_buckets"))
 
 
 def _score_group(alpha: float):
     def run(key, imps: pd.DataFrame, arms: pd.DataFrame) -> pd.DataFrame:
+        out = imps[["impression_id", "ts"]].assign(best_arm=None, best_score=np.nan, logged_rank=np.nan,
+                                                   template_id=imps["template_id"], is_clicked=imps["is_clicked"])
         if imps.empty or arms.empty:
-            return pd.DataFrame({"impression_id": pd.Series([], dtype="int64"), "ts": pd.Series([], dtype=object),
-                                 "best_arm": pd.Series([], dtype=object), "best_score": pd.Series([], dtype="float64"),
-                                 "logged_rank": pd.Series([], dtype="float64")})
+            return out
         arms = arms.sort_values("template_id", kind="stable")
         ids = arms["template_id"].to_numpy()
         th = np.stack(arms["param_theta"].to_numpy()).astype("float64")
@@ -65,10 +66,7 @@ def _score_group(alpha: float):
             sl = s[rows, np.maximum(lj, 0)][:, None]
             ahead = (s > sl).sum(axis=1) + ((s == sl) & (k[None, :] < lj[:, None])).sum(axis=1)
             rank[lo:lo + len(i)] = np.where(lj >= 0, ahead + 1, -1)
-        return pd.DataFrame({
-            "impression_id": imps["impression_id"].to_numpy(), "ts": imps["ts"].to_numpy(),
-            "best_arm": ids[best_i], "best_score": best_s,
-            "logged_rank": np.where(rank > 0, rank, np.nan)})
+        return out.assign(best_arm=ids[best_i], best_score=best_s, logged_rank=np.where(rank > 0, rank, np.nan))
 
     return run
 
@@ -76,12 +74,18 @@ def _score_group(alpha: float):
 def arm_ucb_scores(feedback: DataFrame, scoring_models: DataFrame, alpha: float = 1.0) -> DataFrame:
     """Best arm, its score and the logged template's rank (1 = best, ties to the smaller
     id) for every deduplicated, usable impression, scored with the model of the previous
-    batch tick (``scoring_models`` carries that tick in ``score_ts``)."""
+    batch tick (``scoring_models`` carries that tick in ``score_ts``). Where that model has no
+    arm to score, the three are NULL."""
+    return scored_impressions(feedback, scoring_models, alpha).drop("template_id", "is_clicked")
+
+
+def scored_impressions(feedback: DataFrame, scoring_models: DataFrame, alpha: float = 1.0) -> DataFrame:
+    """``arm_ucb_scores`` with each impression's logged template and click."""
     dedup = quality.feedback_dedup(feedback).withColumnRenamed("first_ts", "ts")
     f = F.col("f")
     imps = (ridge.feature_columns(dedup).where(f.isNotNull())
-            .select("impression_id", "ts", "template_id", f[0].alias("f1"), f[1].alias("f2")))
-    buckets = F.broadcast(_buckets(imps))
+            .select("impression_id", "ts", "template_id", "is_clicked", f[0].alias("f1"), f[1].alias("f2")))
+    buckets = F.broadcast(_buckets(feedback))
     imps = imps.join(buckets, "ts").withColumn(
         "_salt", F.pmod(F.xxhash64("impression_id"), F.col("_buckets")).cast("int")).drop("_buckets")
     arms = (scoring_models.where((F.col("template_id") != ridge.POOLED) & F.col("param_theta").isNotNull()
@@ -94,22 +98,24 @@ def arm_ucb_scores(feedback: DataFrame, scoring_models: DataFrame, alpha: float
     return scored.withColumn("logged_rank", F.col("logged_rank").cast("bigint"))
 
 
-def ucb_policy_value(scores: DataFrame, feedback: DataFrame) -> DataFrame:
-    """Offline replay evaluation of the greedy-UCB policy per batch.
+def ucb_policy_value(scored: DataFrame) -> DataFrame:
+    """Offline evaluation of the greedy-UCB policy per batch, from ``scored_impressions``.
 
-    Following the replay method for logged bandit data (Li et al., WSDM 2011), only the
-    impressions whose logged template equals the policy's choice reveal the policy's
-    reward; their click rate estimates the policy's click rate, against the logged rate
-    of all scored impressions.
+    Only impressions whose logged template equals the policy's choice reveal the policy's reward. Templates
+    were not logged equally often, so each match weighs the inverse of its template's share of the batch, and the
+    weights are normalised (self-normalised inverse propensity scoring). ``effective`` is the number of
+    equally weighted matches that would be as informative.
     """
-    dedup = quality.feedback_dedup(feedback).select("impression_id", "template_id", "is_clicked")
-    j = scores.join(dedup, "impression_id")
     clicked = F.col("is_clicked") == 1
-    match = F.col("best_arm") == F.col("template_id")
-    out = j.groupBy("ts").agg(
-        F.count(F.lit(1)).alias("impressions"),
-        F.count(F.when(clicked, F.lit(1))).alias("clicks"),
-        F.count(F.when(match, F.lit(1))).alias("matched"),
-        F.count(F.when(match & clicked, F.lit(1))).alias("matched_clicks"))
-    return (out.withColumn("logged_ctr", F.col("clicks") / F.col("impressions"))
-            .withColumn("policy_ctr", F.try_divide(F.col("matched_clicks"), F.col("matched"))))
+    match = F.coalesce(F.col("best_arm") == F.col("template_id"), F.lit(False))
+    arms = scored.groupBy("ts", "template_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(clicked).alias("c"),
+        F.count_if(match).alias("m"), F.count_if(match & clicked).alias("mc"))
+    weight = 1 / F.col("n")
+    out = arms.groupBy("ts").agg(
+        F.sum("n").alias("impressions"), F.sum("c").alias("clicks"), F.sum("m").alias("matched"),
+        F.sum("mc").alias("matched_clicks"), F.sum(weight * F.col("m")).alias("w"), F.sum(weight * F.col("mc")).alias("wc"),
+        F.sum(weight * weight * F.col("m")).alias("ww"))
+    return out.select("ts", "impressions", "clicks", "matched", "matched_clicks",
+                      (F.col("clicks") / F.col("impressions")).alias("logged_ctr"),
+                      F.try_divide("wc", "w").alias("policy_ctr"), F.try_divide(F.col("w") * F.col("w"), F.col("ww")).alias("effective"))

@@ -45,6 +45,11 @@ MODEL_STATE = _struct(
     ("param_theta", _VEC), ("ts", _S),
 )
 
+INGESTED_FEEDBACK = _struct(
+    ("impression_id", _L), ("template_id", _S), ("f1", _D), ("f2", _D), ("clicked", _I), ("event_time", T.TimestampNTZType()),
+    ("ts", _S), ("valid", T.BooleanType()),
+)
+
 TABLES = {
     "allocation_plan": PLAN,
     "pacing_plan": PLAN,

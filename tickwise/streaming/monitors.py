@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickwise import schemas
 from tickwise.functions import clock
+from tickwise.operators import quality
 from tickwise.plans import replay
-from tickwise.sources.snapshots import read_state
+from tickwise.sources.snapshots import read_state, write_partitioned
 from tickwise.streaming.replaying import land, landed
 
 ALERT_SCHEMA = T.StructType([
@@ -18,46 +20,45 @@ ALERT_SCHEMA = T.StructType([
 ])
 
 
-def click_counts(stream: DataFrame, redelivery_window: str | None = None) -> DataFrame:
-    """Running impressions and clicks per template with repeated deliveries counted once.
+COPIES = T.StructType([f for f in schemas.FEEDBACK.fields if f.name != "feature"] + [T.StructField("day", T.StringType())])
+COUNTS = T.StructType([
+    T.StructField("template_id", T.StringType()), T.StructField("impressions", T.LongType()),
+    T.StructField("clicks", T.LongType()), T.StructField("day", T.StringType()),
+])
+NO_DAY = "none"  # the folder of impressions without an event time
 
-    The exactly-once count rests on Structured Streaming's deduplication state keyed by
-    impression id (checkpointed, spread over the state store's partitions); copies of an
-    impression carry the same template and click, so whichever copy arrives first counts.
-    By default that state keeps every impression id. Given ``redelivery_window`` (for
-    example ``"3 days"``), copies are deduplicated within that event-time delay and older
-    state is evicted, which bounds the state at the cost of ignoring rows that arrive
-    later than the window.
-    """
-    if redelivery_window:
-        e = F.col("event_time")
-        instant = F.make_timestamp(F.year(e), F.month(e), F.dayofmonth(e), F.hour(e), F.minute(e), F.second(e),
-                                   F.lit(clock.TICK_ZONE))
-        deduped = (stream.withColumn("_event_instant", instant).withWatermark("_event_instant", redelivery_window)
-                   .dropDuplicatesWithinWatermark(["impression_id"]))
-    else:
-        deduped = stream.dropDuplicates(["impression_id"])
-    return (deduped.groupBy("template_id").agg(
-        F.count(F.lit(1)).alias("impressions"),
-        F.count(F.when(F.col("is_clicked") == 1, F.lit(1))).alias("clicks")))
 
+def click_counts_fn(land_path: str, count_path: str):
+    """``foreachBatch`` function that keeps impressions and clicks per template and event day.
 
-def overwrite_result(path: str):
-    """``foreachBatch`` sink for complete-mode aggregates: replace the result table."""
+    A batch's rows are landed by event day, and the days it touches are counted anew from the earliest copy of each
+    impression, so late rows, repeated deliveries and retried batches all end in the same counts.
+    All copies of an impression must carry the same ``event_time``. Nothing is kept in memory
+    between batches, and a batch costs as much as the days it touches.
+    """
 
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+    def process(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.drop("feature").withColumn("day", F.coalesce(clock.day_text("event_time"), F.lit(NO_DAY)))
+        rows.write.mode("overwrite").partitionBy("day").parquet(f"{land_path}/epoch={epoch_id}")
+        landed_now = read_state(spark, f"{land_path}/epoch={epoch_id}", COPIES)
+        days = [r.day for r in landed_now.select("day").distinct().collect()]
+        if not days:
+            return
+        copies = read_state(spark, land_path, COPIES).where(F.col("day").isin(days)).withColumn("feature", F.lit(None).cast("string"))
+        counts = quality.arm_click_rates(quality.feedback_dedup(copies)).drop("ctr")
+        write_partitioned(counts.withColumn("day", F.coalesce("day", F.lit(NO_DAY))), count_path, "day", mode="dynamic")
 
-    return write
+    return process
 
 
 def exhaustion_alerts_fn(plan: DataFrame, config: DataFrame, land_path: str, alert_path: str,
                          schema: T.StructType):
     """``foreachBatch`` function appending one alert per campaign, segment and pacing day the
-    first time a batch shows it exhausted.
+    first time a batch shows it exhausted, and a correction when an earlier exhausted tick turns up.
 
-    Alerts of a batch go to ``epoch=<id>`` with an overwrite and skip keys alerted by
-    earlier epochs, so a retried batch rewrites the same alerts and none is repeated.
+    Alerts of a batch go to ``epoch=<id>`` with an overwrite and skip what earlier epochs
+    already alerted, so a retried batch rewrites the same alerts and none is repeated.
     """
 
     def process(batch: DataFrame, epoch_id: int) -> None:
@@ -69,8 +70,9 @@ def exhaustion_alerts_fn(plan: DataFrame, config: DataFrame, land_path: str, ale
         hits = (rows.where("exhausted").withColumn("pacing_day", clock.local_day("ts"))
                 .groupBy("job_id", "iscons", "pacing_day").agg(F.min("ts").alias("first_exhausted")))
         earlier = read_state(spark, alert_path, ALERT_SCHEMA).where(F.col("epoch") < F.lit(epoch_id))
-        new = hits.join(earlier.select("job_id", "iscons", "pacing_day"), ["job_id", "iscons", "pacing_day"],
-                        "left_anti")
+        known = earlier.groupBy("job_id", "iscons", "pacing_day").agg(F.min("first_exhausted").alias("known"))
+        new = hits.join(known, ["job_id", "iscons", "pacing_day"], "left").where(
+            F.col("known").isNull() | (F.col("first_exhausted") < F.col("known"))).drop("known")
         new.write.mode("overwrite").parquet(f"{alert_path}/epoch={epoch_id}")
 
     return process
