@@ -22,7 +22,7 @@ class WordEncoder:
     LOOSE = re.compile(r" (?:\s|\Z)")
     CUT = re.compile(r" (?=\S)")
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = 1_200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
