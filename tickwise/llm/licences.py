@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .common import stored
+
 #: Notices by which common licences are declared, with their SPDX names.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0. You may not use this file except in compliance with the License.",
@@ -62,9 +64,12 @@ def scan_licences(files: DataFrame, templates: DataFrame, least: float = 0.35) -
     """
     named = F.coalesce(F.col("path").rlike(LICENCE_FILE), F.lit(False))
     notice = F.array_join(F.array_distinct(F.regexp_extract_all("text", F.lit(NOTICE_LINE), F.lit(0))), "\n")
-    rows = files.select("path", named.alias("is_licence"), F.coalesce(F.when(named, F.col("text")).otherwise(notice), F.lit("")).alias("text"))
-    matched = match_templates(rows.select("text").where("text <> ''").distinct(), templates, least)
-    own = rows.join(matched, "text", "left").drop("text")
+    text = F.coalesce(F.when(named, F.col("text")).otherwise(notice), F.lit(""))
+    rows = stored(files.select("path", named.alias("is_licence"), text.alias("text")), "licences")
+    telling = rows.where("text <> ''")
+    matched = match_templates(telling.select("text").distinct(), templates, least)
+    # Most files declare nothing; they need no join.
+    own = telling.join(matched, "text", "left").unionByName(rows.where("text = ''"), allowMissingColumns=True).drop("text")
     folder = F.regexp_replace("path", "/?[^/]*$", "")
     declared = own.where("is_licence and licence is not null").groupBy(folder.alias("folder")).agg(
         F.min(F.struct("path", "licence", "score")).alias("up")
