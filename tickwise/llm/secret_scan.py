@@ -67,8 +67,8 @@ def string_samples(docs: DataFrame, sample_documents: int = 300, random_strings:
 def fit_log_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio, random against ordinary, of each character given the one before it.
 
-    Entry ``i * len(ALPHABET) + j`` is for ``ALPHABET[j]`` after ``ALPHABET[i]``. Counts are smoothed by one half,
-    so two empty classes give zeros.
+    Entry ``i * len(ALPHABET) + j`` is for ``ALPHABET[j]`` after ``ALPHABET[i]``. Pairs that are rare or unseen lean on
+    how often the second character occurs at all, and two empty classes give zeros.
     """
     pairs = samples.where(F.length("sample") > 1).select(
         "is_random", F.explode(F.transform(F.sequence(F.lit(1), F.length("sample") - 1), lambda i: F.substr("sample", i, F.lit(2)))).alias("pair")
@@ -76,10 +76,13 @@ def fit_log_ratios(samples: DataFrame) -> list[float]:
     counts: dict[bool, defaultdict[str, int]] = {True: defaultdict(int), False: defaultdict(int)}
     for row in pairs.groupBy("is_random", "pair").count().where(F.col("pair").rlike(r"\A[A-Za-z0-9+/_=-]{2}\z")).collect():
         counts[row["is_random"]][row["pair"]] += row["count"]
-    ratios = []
-    for a in ALPHABET:
-        total = {c: sum(counts[c][a + b] + 0.5 for b in ALPHABET) for c in counts}
-        ratios += [math.log((counts[True][a + b] + 0.5) / total[True]) - math.log((counts[False][a + b] + 0.5) / total[False]) for b in ALPHABET]
+    alone, logs = {}, {}
+    for c, seen in counts.items():
+        total = sum(seen.values()) + 0.5 * len(ALPHABET)
+        alone[c] = {b: (sum(seen[a + b] for a in ALPHABET) + 0.5) / total for b in ALPHABET}
+        after = {a: sum(seen[a + b] for b in ALPHABET) for a in ALPHABET}
+        logs[c] = [math.log((seen[a + b] + 5 * alone[c][b]) / (after[a] + 5)) for a in ALPHABET for b in ALPHABET]
+    ratios = [x - y for x, y in zip(logs[True], logs[False])]
     return ratios
 
 

@@ -17,7 +17,7 @@ from .toxicity import fit_toxicity, toxicity
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove documents scored as toxic (0.5 or more), by a model learned from the labels of four fifths of them."""
     model = fit_toxicity(docs, table(spark, folder, "labels").where(~held_out()))
-    return docs.withColumn("toxicity", toxicity("text", model)).where("toxicity < 0.5").select(*docs.columns)
+    return docs.where(toxicity("text", model) < 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,8 +34,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace credentials by a mark; every document stays."""
-    clean = redact(find_secrets(docs))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    clean = redact(find_secrets(docs.select("text", F.struct(*docs.columns).alias("row"))))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return clean.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
