@@ -91,7 +91,7 @@ def fit_toxicity(
     ``prior`` is the toxic share of all text; by default, the share among the labelled rows. At most about
     ``sample_documents`` documents, chosen by a hash of their id, take part; scores still cover everything.
     Only words and beginnings get a weight whose share of the confirmed examples exceeds that of the others by
-    ``least`` standard errors. The result averages ``members`` classifiers,
+    ``least`` standard errors, and which at least eight of them have. The result averages ``members`` classifiers,
     each of which leaves out another part of the sample. Without confirmed examples every score is the prior.
     """
     rows = max(1, docs.count())
@@ -108,7 +108,7 @@ def fit_toxicity(
     inside, outside = F.count_if("confirmed"), F.count_if(~F.col("confirmed"))
     pooled = (inside + outside + 1) / (n + m + 2)
     excess = (inside / n - outside / max(1, m)) / F.sqrt(pooled * (1 - pooled) * (1 / n + 1 / max(1, m)))
-    screened = sample.select("confirmed", F.explode("slots").alias("slot")).groupBy("slot").agg(excess.alias("excess")).where(F.col("excess") > least)
+    screened = sample.select("confirmed", F.explode("slots").alias("slot")).groupBy("slot").agg(excess.alias("excess"), inside.alias("inside")).where((F.col("excess") > least) & (F.col("inside") >= 8))
     lengths = {zlib.crc32(b"distinct words", k) % SLOTS for k in range(32)}
     names = np.array(sorted(lengths.union(row["slot"] for row in screened.select("slot").collect())))
     wanted = F.split(F.lit(",".join(map(str, names))), ",").cast("array<int>")
