@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import re
 import struct
-from itertools import chain, islice
+from itertools import chain, islice, pairwise
+
+import numpy as np
 
 
 class WordEncoder:
@@ -30,18 +32,35 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True  # control strings inside a text are ordinary text
         self.max_words = max_words
         self.known: dict[str, bytes] = {}
+        #: Ids that hold a space. Where words keep theirs, such an id tells where the next word begins.
+        self.spaced = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.spaced[[i for token, i in self.tokenizer.get_vocab().items() if "\u0120" in token]] = True
+        self.keeps_spaces = bool(self.spaced[self.tokenizer.encode(" a", add_special_tokens=False).ids[0]])
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         return [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in found]
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of pieces that follow a space, in one call for all of them if their ids can be told apart."""
+        spaced = [f" {w}" for w in words]
+        if not words or not self.keeps_spaces:
+            return self._ids(spaced)
+        joined = self._ids(["".join(spaced)])[0]
+        begins = np.flatnonzero(self.spaced[np.frombuffer(joined, "<u4")])
+        edges = [*(4 * begins).tolist(), len(joined)]
+        return [joined[a:b] for a, b in pairwise(edges)]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null text counts as empty."""
         if len(self.known) > self.max_words:
             self.known.clear()
         words = [(self.CUT.split(t) if self.LOOSE.search(t) else t.split(" ")) if t else [""] for t in texts]
-        new = list(set(chain.from_iterable(islice(w, 1, None) for w in words)).difference(self.known))
-        self.known.update(zip(new, self._ids([f" {w}" for w in new])))
+        new = set(chain.from_iterable(islice(w, 1, None) for w in words)).difference(self.known)
+        loose = [w for w in new if " " in w]
+        self.known.update(zip(loose, self._ids([f" {w}" for w in loose])))
+        close = list(new.difference(loose))
+        self.known.update(zip(close, self._word_ids(close), strict=True))
         known = self.known.__getitem__
         return [first + b"".join(map(known, islice(w, 1, None))) for first, w in zip(self._ids([w[0] for w in words]), words)]
 
