@@ -99,6 +99,17 @@ def tick_text(ts: Column) -> Column:
     return F.lpad(digits.cast("string"), 14, "0")
 
 
+def earlier_tick(tick, minutes: int = SLOT_MINUTES) -> Column:
+    """The tick ``minutes`` before ``tick``."""
+    return tick_text(tick_time(tick) - F.make_dt_interval(mins=F.lit(minutes)))
+
+
+def last_slot_of_day(day, local_zone: str = LOCAL_ZONE) -> Column:
+    """The tick of the last slot of a local campaign date ``yyyyMMdd``."""
+    midnight = tick_time(F.concat(_col(day), F.lit("000000"))) + F.make_dt_interval(days=F.lit(1))
+    return earlier_tick(tick_text(F.convert_timezone(F.lit(local_zone), F.lit(TICK_ZONE), midnight)))
+
+
 def tick_sequence(first, last, minutes: int = SLOT_MINUTES) -> Column:
     """Array of every tick text from ``first`` to ``last``, ``minutes`` apart.
 

@@ -212,16 +212,25 @@ def linucb_replay(spark: SparkSession, folder: str, state: str | None = None) ->
     return read_state(spark, path, schemas.MODEL_STATE)
 
 
-def _replay_models(spark, folder, path: str, start: str | None = None) -> None:
-    """Write the snapshots of all batch ticks from ``start`` on, seeded from the stored one before it."""
-    feedback = table(spark, folder, "feedback")
-    seed, batches = _models(spark, folder), feedback.select("ts").distinct()
+def _replay_models(spark, folder, path: str, start: str | None = None, last: str | None = None) -> None:
+    """Write the snapshots of the batch ticks from ``start`` to ``last``, seeded from the stored one before them."""
+    feedback, seed = table(spark, folder, "feedback"), _models(spark, folder)
     if start:
         seed = read_state(spark, path, schemas.MODEL_STATE).where(F.col("ts") < F.lit(start)).unionByName(seed)
-        batches, feedback = batches.where(F.col("ts") >= F.lit(start)), feedback.where(F.col("ts") >= F.lit(start))
+        feedback = feedback.where(F.col("ts") >= F.lit(start))
+    if last:
+        feedback = feedback.where(F.col("ts") <= F.lit(last))
+    batches = feedback.select("ts").distinct()
     write_snapshots(replay.linucb_replay(table(spark, folder, "template_catalog"), feedback, seed, batches), path)
 
 
+def replay_batches(spark: SparkSession, folder: str, path: str, after: str | None = None, last: str | None = None) -> None:
+    """Write the model snapshots of every feedback batch later than ``after``, up to ``last``, if there is any."""
+    due = table(spark, folder, "feedback").where(F.col("ts") > F.lit(after or "")).agg(F.min("ts")).first()[0]
+    if due and (last is None or due <= last):
+        _replay_models(spark, folder, path, due if after else None, last)
+
+
 def linucb_backfill(spark: SparkSession, folder: str, start: str = EXAMPLE_BACKFILL_START,
                     state: str | None = None) -> DataFrame:
     """Re-run the model snapshots from batch ``start`` on after late feedback; returns the whole model table.

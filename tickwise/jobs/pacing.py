@@ -270,6 +270,17 @@ def consumption_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return quality.consumption_gaps(cons, replay.consumption_span_ticks(cons))
 
 
+def consumption_repair(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Delivery counts with feed gaps bridged, written as ``consumption.parquet`` under ``path`` and read back.
+
+    The controllers read that folder's table in place of the raw counts.
+    """
+    target = f"{path or run_folder(spark, 'consumption_repair')}/consumption.parquet"
+    repaired = quality.consumption_repair(table(spark, folder, "consumption"))
+    repaired.write.mode("overwrite").parquet(target)
+    return spark.read.schema(repaired.schema).parquet(target)
+
+
 # Reference SQL (DuckDB, input tables registered as views under their names) for the jobs
 # above whose result plain SQL can state; the tests compare each job with its SQL.
 

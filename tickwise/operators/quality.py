@@ -62,6 +62,26 @@ def consumption_gaps(consumption: DataFrame, span_ticks: DataFrame) -> DataFrame
             .withColumn("missing", F.col("rows") == 0))
 
 
+def consumption_repair(consumption: DataFrame) -> DataFrame:
+    """Delivery counts with feed gaps bridged: an outage then no longer reads as nothing delivered.
+
+    Each campaign-segment gets a row for every slot from its first count of a pacing day to the day's last slot, or
+    to the newest slot of the feed. A slot without a count (no row, or only NULLs) repeats the day's latest one and is
+    marked ``filled``. Of differing copies of a slot the largest count is kept; totals that go backwards stay.
+    """
+    newest = consumption.select(F.max(clock.slot_tick())).scalar()
+    counts = (consumption.where(F.col("consumed_uv_num").isNotNull()).groupBy("job_id", "iscons", "ds", "hh", "mm")
+              .agg(F.max("consumed_uv_num").alias("consumed_uv_num"))
+              .withColumn("_tick", clock.slot_tick()).withColumn("_day", clock.slot_local_day()))
+    following = F.lead("_tick").over(Window.partitionBy("job_id", "iscons", "_day").orderBy("_tick"))
+    until = F.coalesce(clock.earlier_tick("_next"), clock.last_slot_of_day("_day"))
+    return (counts.withColumn("_next", following)
+            .withColumn("_slot", F.explode(clock.tick_sequence("_tick", until))).where(F.col("_slot") <= newest)
+            .select("job_id", "iscons", "consumed_uv_num", clock.tick_ds("_slot").alias("ds"),
+                    clock.tick_hh("_slot").alias("hh"), clock.tick_mm("_slot").alias("mm"),
+                    (F.col("_slot") != F.col("_tick")).alias("filled")))
+
+
 def feedback_ingest(feedback: DataFrame) -> DataFrame:
     """Every feedback row with its parsed feature numbers and a ``valid`` flag.
 
