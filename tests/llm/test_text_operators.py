@@ -197,6 +197,17 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
     ])
 
 
+def test_whole_licence_files_are_recognised(spark):
+    templates = licences.notice_templates(spark)
+    names = ["AGPL-3.0", "Apache-2.0", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MIT", "MPL-2.0"]
+    texts = {r.licence: r.text for r in templates.where("form = 'whole'").collect()}
+    # Another project's copy, made up for the test: own heading, other line breaks.
+    files = [(f"{n}/LICENSE", "Gadget 7, copyright 2020 The Gadget Makers\n" + " ".join(texts[n].split())) for n in names]
+    files += [(f"{n}/src/x.py", "code") for n in names] + [("prose/LICENSE", "The terms of use of this house are on the door. " * 50)]
+    found = licences.scan_licences(spark.createDataFrame(files, "path string, text string"), templates).collect()
+    assert {r.path: r.licence for r in found} == {f"{n}/{f}": n for n in names for f in ("LICENSE", "src/x.py")} | {"prose/LICENSE": None}
+
+
 def test_tool_calls_are_ordered_checked_and_linked(spark):
     # Conversations made up for the test.
     calls = [

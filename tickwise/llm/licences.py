@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+import re
+from collections import Counter, defaultdict
+from pathlib import Path
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import stored
@@ -21,55 +27,84 @@ NOTICES = {
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
 #: Lines of other files that may declare a licence.
 NOTICE_LINE = r"(?im)^.*?(?:licen[cs]|spdx|permission is hereby granted|redistribution and use|creative commons).*$"
-TERM = r"[a-z]+|[0-9]+(?:\.[0-9]+)*"
+TERM = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)*")
 
 
 def notice_templates(spark) -> DataFrame:
-    return spark.createDataFrame(list(NOTICES.items()), "licence string, text string")
+    """``licence``, ``form`` and ``text`` of the notices above and of whole licence texts.
+
+    The Affero licence is worded like the GPL 3.0 but for its name and one section, so its text is derived from that.
+    """
+    whole = {path.stem: path.read_text() for path in sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))}
+    whole["AGPL-3.0"] = re.sub(r"(?i)GNU(\s+)General", r"GNU\1Affero General", whole["GPL-3.0"])
+    rows = [(name, form, text) for form, texts in (("notice", NOTICES), ("whole", whole)) for name, text in texts.items()]
+    return spark.createDataFrame(rows, "licence string, form string, text string")
 
 
-def _terms(df: DataFrame, key: str) -> DataFrame:
-    """How often each term occurs per ``key``."""
-    terms = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
-    return df.select(key, terms.alias("term")).groupBy(key, "term").agg(F.count("*").alias("times"))
+def _terms(text: str) -> dict[str, float]:
+    """1 + ln(count) of each term."""
+    return {term: 1 + math.log(n) for term, n in Counter(TERM.findall(text.lower())).items()}
 
 
-def match_templates(texts: DataFrame, templates: DataFrame, least: float) -> DataFrame:
-    """``text``, ``licence`` and ``score`` of each distinct text's most similar template, by TF-IDF cosine.
+class Templates:
+    """Finds the template most similar to a text by TF-IDF cosine.
 
-    Terms weigh 1 + ln(count), times ln(1 + templates / templates with the term); terms in no template weigh
-    as if in one. Texts whose best cosine is below ``least`` are left out; ties go to the first licence by name.
+    Terms weigh 1 + ln(count), times ln(1 + templates / templates with the term); terms in no template weigh as if in
+    one. Notices and whole texts are compared apart, each with the term weights of their own form, and the better match counts.
     """
-    known = _terms(templates, "licence")
-    number = templates.count()
-    rarity = known.groupBy("term").agg(F.log1p(number / F.count("*")).alias("rarity"))
-    weight = (1 + F.log("times")) * F.coalesce("rarity", F.log1p(F.lit(float(number))))
-    of_text = _terms(texts.select("text", F.col("text").alias("whole")), "whole").join(rarity, "term", "left").withColumn("w", weight)
-    of_licence = known.join(rarity, "term").withColumn("v", weight).select("licence", "term", "v")
-    sizes = of_licence.groupBy("licence").agg(F.sqrt(F.sum(F.col("v") ** 2)).alias("v_size"))
-    lengths = of_text.groupBy("whole").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("w_size"))
-    dots = of_text.join(of_licence, "term").groupBy("whole", "licence").agg(F.sum(F.col("w") * F.col("v")).alias("dot"))
-    scored = dots.join(lengths, "whole").join(sizes, "licence").withColumn("score", F.col("dot") / F.col("w_size") / F.col("v_size"))
-    best = scored.where(F.col("score") >= least).groupBy("whole").agg(F.min(F.struct((-F.col("score")).alias("far"), "licence")).alias("best"))
-    return best.select(F.col("whole").alias("text"), "best.licence", (-F.col("best.far")).alias("score"))
-
-
-def scan_licences(files: DataFrame, templates: DataFrame, least: float = 0.35) -> DataFrame:
+
+    def __init__(self, rows: list[tuple[str, str, str]]):
+        self.forms = []
+        for form in sorted({form for _, form, _ in rows}):
+            known = [(name, _terms(text)) for name, kind, text in rows if kind == form]
+            spread = Counter(term for _, terms in known for term in terms)
+            rarity = {term: math.log1p(len(known) / n) for term, n in spread.items()}
+            places = defaultdict(list)
+            for name, terms in known:
+                size = math.sqrt(sum((n * rarity[term]) ** 2 for term, n in terms.items()))
+                for term, n in terms.items():
+                    places[term].append((name, n * rarity[term] / size))
+            self.forms.append((form, rarity, math.log1p(len(known)), dict(places)))
+
+    def best(self, text: str, least: dict[str, float]) -> tuple[float | None, str | None]:
+        """Score and licence of the best match that reaches its form's ``least``; ties go to the first licence by name."""
+        terms, found = _terms(text), []
+        for form, rarity, unknown, places in self.forms:
+            weights = {term: n * rarity.get(term, unknown) for term, n in terms.items()}
+            size, dots = math.sqrt(sum(w * w for w in weights.values())), defaultdict(float)
+            for term in weights.keys() & places.keys():
+                for name, v in places[term]:
+                    dots[name] += weights[term] * v
+            found += [(-dot / size, name) for name, dot in dots.items() if dot / size >= least[form]]
+        return (-min(found)[0], min(found)[1]) if found else (None, None)
+
+
+def match_templates(text: Column, templates: DataFrame, least: dict[str, float]) -> Column:
+    """``licence`` and ``score`` of a text's most similar template; both null if none reaches the ``least`` of its form."""
+    known = Templates([tuple(row) for row in templates.select("licence", "form", "text").collect()])
+
+    def match(texts: pd.Series) -> pd.DataFrame:
+        best = {text: known.best(text, least) for text in texts.unique()}
+        rows = [best[text][::-1] for text in texts]
+        return pd.DataFrame(rows, columns=["licence", "score"]).astype({"score": float})
+
+    return F.pandas_udf(match, "licence string, score double")(text)
+
+
+def scan_licences(files: DataFrame, templates: DataFrame, least: float = 0.35, least_whole: float = 0.6) -> DataFrame:
     """``path``, ``licence``, ``score``, ``found`` and ``declared_in`` of every row of ``files`` (``path``, ``text``).
 
     ``found`` says where the licence comes from: ``file`` (a licence file's own text), ``header`` (notice lines of the file
     itself), ``inherited`` (a licence file in the nearest directory above) or ``none``. A file's own notice wins over what it
     would inherit; of several licence files in one directory the first by path counts. Null or empty texts declare
-    nothing but still inherit; rows without a path inherit nothing. Repeated rows each keep their row.
+    nothing but still inherit; rows without a path inherit nothing. Repeated rows each keep their row. A notice must
+    score ``least``; a whole licence text ``least_whole``, since legal texts share much of their wording.
     """
     named = F.coalesce(F.col("path").rlike(LICENCE_FILE), F.lit(False))
     notice = F.array_join(F.array_distinct(F.regexp_extract_all("text", F.lit(NOTICE_LINE), F.lit(0))), "\n")
     text = F.coalesce(F.when(named, F.col("text")).otherwise(notice), F.lit(""))
-    rows = stored(files.select("path", named.alias("is_licence"), text.alias("text")), "licences")
-    telling = rows.where("text <> ''")
-    matched = match_templates(telling.select("text").distinct(), templates, least)
-    # Most files declare nothing; they need no join.
-    own = telling.join(matched, "text", "left").unionByName(rows.where("text = ''"), allowMissingColumns=True).drop("text")
+    matched = match_templates(text, templates, {"notice": least, "whole": least_whole}).alias("matched")
+    own = stored(files.select("path", named.alias("is_licence"), matched), "licences").select("path", "is_licence", "matched.*")
     folder = F.regexp_replace("path", "/?[^/]*$", "")
     declared = own.where("is_licence and licence is not null").groupBy(folder.alias("folder")).agg(
         F.min(F.struct("path", "licence", "score")).alias("up")
