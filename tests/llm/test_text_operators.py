@@ -103,6 +103,17 @@ def test_secrets_are_found_and_redacted(spark):
     assert clean[11] == "[SECRET] and [SECRET]" and clean[1] is None and clean[12] == "secret = abc"
 
 
+def test_ordinary_long_strings_are_no_secrets(spark):
+    clean = [
+        "-" * 24, "=" * 30, "2024-01-05/2024-02-06", "usr/local/share/python3/site-packages", "getUserAccountByIdentifier", "MAX_CONNECTION_TIMEOUT_SECONDS",
+    ]
+    # The last string is a credential made up for the test; the other texts show how words, dates and numbers are written.
+    prose = "The user can connect to a local account and share site packages in seconds, or identify the maximum timeout by 2024-01-05 and 2023-11-30. "
+    texts = [(i, prose * 20) for i in range(20)] + [(100 + i, f"see {c} here") for i, c in enumerate(clean)] + [(200, "see Zk93hQvT0xLr82MnWbY5uPqE7s here")]
+    found = {r.doc_id: r.spans for r in secret_scan.secret_digest(secret_scan.find_secrets(documents(spark, texts))).collect()}
+    assert {i: s for i, s in found.items() if s} == {200: "random:4:30"}
+
+
 def test_near_duplicates_equal_brute_force(spark):
     base = words(60, 7).split()
     texts = list(ODD)

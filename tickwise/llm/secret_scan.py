@@ -17,6 +17,8 @@ HEX = r"[0-9a-f]{24,}"
 #: Long unbroken strings that the Markov models judge.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+#: Characters that join words to names, paths and settings.
+SEPARATORS = "+/_=-"
 SPANS = "array<struct<start:int,rank:int,end:int>>"
 
 
@@ -43,47 +45,53 @@ def matches(text: Column, pattern: str, kind: str, keep: Callable[[Column], Colu
     return F.when(text.rlike(pattern), spans).otherwise(none)
 
 
-def string_samples(docs: DataFrame, sample_documents: int = 300, random_strings: int = 3000) -> DataFrame:
-    """Labelled samples for the Markov models: ``sample`` and ``is_random``.
+def string_samples(docs: DataFrame, random_strings: int = 3000) -> DataFrame:
+    """Labelled samples for the Markov models: ``sample``, ``is_random`` and how many ``times`` it occurs.
 
-    Random strings are digests written as hexadecimal, base 64 and upper-case letters and digits. Ordinary ones are
-    neighbouring words of about ``sample_documents`` documents, chosen by a hash of their text and joined with an
-    underscore, as identifiers are.
+    Random strings are digests written as hexadecimal, base 64 and upper-case letters and digits. Ordinary ones are the
+    unbroken strings of all documents, with their digits and separators. What the patterns find is left out, and so are
+    strings long enough to be judged: a credential must not make itself look ordinary. An underscore on either side
+    marks where they begin and end.
     """
     digest = F.sha2(F.col("id").cast("string"), 256)
     base64 = F.regexp_replace(F.base64(F.unhex(digest)), "=", "")
     random = docs.sparkSession.range(random_strings).select(
         F.explode(F.array(F.substring(digest, 1, 40), base64, F.substring(F.upper(F.regexp_replace(base64, "[+/]", "")), 1, 20))).alias("sample"),
-        F.lit(True).alias("is_random"),
+        F.lit(True).alias("is_random"), F.lit(1).cast("long").alias("times"),
     )
-    rows = max(1, docs.count())
-    chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(math.ceil(1e6 * min(1.0, sample_documents / rows))))
-    words = chosen.select(F.regexp_extract_all("text", F.lit("[A-Za-z]{3,}"), F.lit(0)).alias("words"))
-    names = F.transform("words", lambda word, i: F.concat(word, F.lit("_"), F.get("words", i + 1)))
-    ordinary = words.select(F.explode(names).alias("sample"), F.lit(False).alias("is_random"))
-    return random.unionByName(ordinary)
+    rest = F.regexp_replace("text", F.lit(f"{ASSIGN}|{ACCESS}|{HEX}|{CANDIDATE}"), F.lit(" "))
+    strings = docs.select(F.explode(F.regexp_extract_all(rest, F.lit("[A-Za-z0-9+/_=-]+"), F.lit(0))).alias("string"))
+    ordinary = strings.groupBy("string").agg(F.lit(False).alias("is_random"), F.count("*").alias("times"))
+    return random.unionByName(ordinary.select(F.concat(F.lit("_"), "string", F.lit("_")).alias("sample"), "is_random", "times"))
 
 
 def fit_log_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio, random against ordinary, of each character given the one before it.
 
-    Entry ``i * len(ALPHABET) + j`` is for ``ALPHABET[j]`` after ``ALPHABET[i]``. Pairs that are rare or unseen lean on
-    how often the second character occurs at all, and two empty classes give zeros.
+    Entry ``i * len(ALPHABET) + j`` is for ``ALPHABET[j]`` after ``ALPHABET[i]``. A tenth of each probability is how often the
+    second character occurs at all, so a new pair of common characters, as where two words meet in a name, counts little.
+    Ordinary strings count a tenth as often in upper case too, as constants are written, and their underscores stand for
+    every separator, as in paths. Characters that neither class has tell nothing.
     """
     pairs = samples.where(F.length("sample") > 1).select(
-        "is_random", F.explode(F.transform(F.sequence(F.lit(1), F.length("sample") - 1), lambda i: F.substr("sample", i, F.lit(2)))).alias("pair")
+        "is_random", "times", F.explode(F.transform(F.sequence(F.lit(1), F.length("sample") - 1), lambda i: F.substr("sample", i, F.lit(2)))).alias("pair")
     )
-    counts: dict[bool, defaultdict[str, int]] = {True: defaultdict(int), False: defaultdict(int)}
-    for row in pairs.groupBy("is_random", "pair").count().where(F.col("pair").rlike(r"\A[A-Za-z0-9+/_=-]{2}\z")).collect():
-        counts[row["is_random"]][row["pair"]] += row["count"]
-    alone, logs = {}, {}
+    counts: dict[bool, defaultdict[str, float]] = {True: defaultdict(float), False: defaultdict(float)}
+    for row in pairs.groupBy("is_random", "pair").agg(F.sum("times").alias("n")).where(F.col("pair").rlike(r"\A[A-Za-z0-9+/_=-]{2}\z")).collect():
+        if row["is_random"]:
+            counts[True][row["pair"]] += row["n"]
+            continue
+        joined = {row["pair"].replace("_", separator) for separator in SEPARATORS}
+        for pair in joined:
+            counts[False][pair] += row["n"] / len(joined)
+            counts[False][pair.upper()] += row["n"] / len(joined) / 10
+    logs = {}
     for c, seen in counts.items():
-        total = sum(seen.values()) + 0.5 * len(ALPHABET)
-        alone[c] = {b: (sum(seen[a + b] for a in ALPHABET) + 0.5) / total for b in ALPHABET}
+        total = max(1, sum(seen.values()))
+        alone = {b: 0.999 * sum(seen[a + b] for a in ALPHABET) / total + 0.001 / len(ALPHABET) for b in ALPHABET}
         after = {a: sum(seen[a + b] for b in ALPHABET) for a in ALPHABET}
-        logs[c] = [math.log((seen[a + b] + 5 * alone[c][b]) / (after[a] + 5)) for a in ALPHABET for b in ALPHABET]
-    ratios = [x - y for x, y in zip(logs[True], logs[False])]
-    return ratios
+        logs[c] = [math.log(0.9 * (seen[a + b] + 5 * alone[b]) / (after[a] + 5) + 0.1 * alone[b]) for a in ALPHABET for b in ALPHABET]
+    return [x - y for x, y in zip(logs[True], logs[False])]
 
 
 def randomness(string: Column, ratios: list[float]) -> Column:
