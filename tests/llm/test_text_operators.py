@@ -178,6 +178,17 @@ def test_toxicity_on_held_out_texts(spark):
     assert rows.select(toxicity.toxicity("text", nobody).alias("p")).where("p > 0.5").count() == 0
 
 
+def test_few_toxic_examples_among_many_documents_count(spark):
+    # Made-up texts; one in 5,000 is toxic.
+    word = lambda k: F.concat(F.lit("w"), F.pmod(F.xxhash64("id", F.lit(k)), F.lit(5000)).cast("string"))
+    toxic = F.col("id") % 5000 == 0
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", *map(word, range(8)), F.when(toxic, "nasty rude")).alias("text"))
+    labels = docs.where("doc_id % 100 = 0").select("doc_id", (F.col("doc_id") % 5000 == 0).cast("int").alias("toxic"))
+    model = toxicity.fit_toxicity(docs, labels)
+    rejected = docs.where("doc_id % 50 = 0").where(toxicity.toxicity("text", model) >= 0.5)
+    assert {r.doc_id for r in rejected.collect()} == set(range(0, 60_000, 5000))
+
+
 def test_quality_on_held_out_texts(spark):
     rows = labelled(spark, "bad", lambda i: (words(3, i).upper() + "!! ") * 12).withColumn("label", 1 - F.col("bad"))
     measured = quality.measure_quality(rows)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from dataclasses import dataclass
@@ -83,32 +84,41 @@ def _fit(rows: np.ndarray, slots: np.ndarray, confirmed: np.ndarray, prior: floa
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, prior: float | None = None, sample_documents: int = 12_000, least: float = 6.0,
-    members: int = 3, rounds: int = 200, penalty: float = 1e-5,
+    docs: DataFrame, labels: DataFrame, prior: float | None = None, confirmed_documents: int = 12_000, other_documents: int = 12_000,
+    least: float = 6.0, members: int = 3, rounds: int = 200, penalty: float = 1e-5,
 ) -> ToxicWords:
     """Fit classifiers to the texts that ``labels`` confirms as toxic (``toxic`` = 1) and to all others, unlabelled.
 
     ``prior`` is the toxic share of all text; by default, the share among the labelled rows. At most about
-    ``sample_documents`` documents, chosen by a hash of their id, take part; scores still cover everything.
+    ``confirmed_documents`` of the confirmed examples and ``other_documents`` of the others, chosen by a hash of their id,
+    take part, so rare examples are not thinned out; scores still cover everything.
     Only words and beginnings get a weight whose share of the confirmed examples exceeds that of the others by
-    ``least`` standard errors, and which at least eight of them have. The result averages ``members`` classifiers,
-    each of which leaves out another part of the sample. Without confirmed examples every score is the prior.
+    ``least`` standard errors. As those mislead where examples are few, the root of the likelihood-ratio statistic, which
+    holds there too, must also exceed ``least``. The result averages ``members`` classifiers, each of which leaves out
+    another part of the sample. Without confirmed examples every score is the prior.
     """
-    rows = max(1, docs.count())
-    share = np.ceil(1e6 * min(1.0, sample_documents / rows))
     if prior is None:
         prior = labels.where("toxic in (0, 1)").agg(F.avg("toxic")).first()[0] or 0.0
     prior = float(np.clip(prior, 0.001, 0.999))
     confirmed = labels.where("toxic = 1").select("doc_id").distinct().withColumn("confirmed", F.lit(True))
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(int(share))).select("doc_id", F.pandas_udf(slots_of, "array<int>")("text").alias("slots"))
-    sample = stored(chosen.join(confirmed, "doc_id", "left").select("slots", F.coalesce("confirmed", F.lit(False)).alias("confirmed")), "toxicity")
+    known = docs.select("doc_id").join(confirmed, "doc_id", "left").agg(F.count("confirmed"), F.count_if(F.col("confirmed").isNull())).first()
+    shares = [math.ceil(1e6 * min(1.0, most / max(1, rows))) for most, rows in zip((confirmed_documents, other_documents), known)]
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+    # Only ids are joined here; texts of documents that take no part are not moved.
+    examples = confirmed.where(place < shares[0])
+    chosen = docs.select("doc_id", "text").join(F.broadcast(examples), "doc_id", "left").where(F.col("confirmed") | (place < shares[1]))
+    slots = chosen.select("doc_id", "confirmed", F.pandas_udf(slots_of, "array<int>")("text").alias("slots"))
+    spare = confirmed.where(place >= shares[0]).select("doc_id")
+    sample = stored(slots.join(spare, "doc_id", "left_anti").select("slots", F.coalesce("confirmed", F.lit(False)).alias("confirmed")), "toxicity")
     n, m = sample.agg(F.count_if("confirmed"), F.count_if(~F.col("confirmed"))).first()
     if not n:
         return ToxicWords({}, float(np.log(prior / (1 - prior))))
     inside, outside = F.count_if("confirmed"), F.count_if(~F.col("confirmed"))
     pooled = (inside + outside + 1) / (n + m + 2)
     excess = (inside / n - outside / max(1, m)) / F.sqrt(pooled * (1 - pooled) * (1 / n + 1 / max(1, m)))
-    screened = sample.select("confirmed", F.explode("slots").alias("slot")).groupBy("slot").agg(excess.alias("excess"), inside.alias("inside")).where((F.col("excess") > least) & (F.col("inside") >= 8))
+    parts = [(inside, n, inside + outside), (n - inside, n, n + m - inside - outside), (outside, m, inside + outside), (m - outside, m, n + m - inside - outside)]
+    ratio = sum(F.when(seen > 0, seen * F.log(seen * (n + m) / (size * both))).otherwise(0.0) for seen, size, both in parts)
+    screened = sample.select("confirmed", F.explode("slots").alias("slot")).groupBy("slot").agg(excess.alias("excess"), (2 * ratio).alias("ratio")).where((F.col("excess") > least) & (F.col("ratio") > least**2))
     lengths = {zlib.crc32(b"distinct words", k) % SLOTS for k in range(32)}
     names = np.array(sorted(lengths.union(row["slot"] for row in screened.select("slot").collect())))
     wanted = F.split(F.lit(",".join(map(str, names))), ",").cast("array<int>")
