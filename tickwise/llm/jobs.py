@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_folder
-from . import decontamination, jaccard_join, neighbours, packing, quality, secret_scan, token_files, toxicity
+from . import decontamination, jaccard_join, neighbours, packing, page_text, quality, ranked_search, secret_scan, token_files, toxicity
 from .common import held_out, stored, table
 
 
@@ -69,3 +69,15 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds credentials."""
     return secret_scan.secret_digest(secret_scan.find_secrets(table(spark, folder, "documents").select("doc_id", "text")))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, by weighted common terms."""
+    return ranked_search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, without menus, adverts and the like."""
+    pages = table(spark, folder, "pages")
+    texts = pages.select("page_id", "url", page_text.main_text("html", page_text.fit_main_text(pages)).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
