@@ -234,7 +234,10 @@ def fit_main_text(pages: DataFrame, sample: int = 600, longest: int = 100_000, c
     Where a page's elements have telling names (``article``, ``nav``, ``sidebar``), these label its blocks. The article texts are
     also put into made-up pages, whose elements often have no such names, so that the labeller must use words and context.
     """
-    some = pages.where(F.length("html") <= longest).select("html").orderBy(F.xxhash64("html"), "html").limit(sample)
+    # The hashes are sorted first, so that only the chosen pages themselves reach the driver.
+    short = pages.where(F.length("html") <= longest).select("html", F.xxhash64("html").alias("draw"))
+    last = short.select("draw").distinct().orderBy("draw").limit(sample).agg(F.max("draw")).first()[0]
+    some = short.where(F.col("draw") <= last).groupBy("draw").agg(F.min("html").alias("html")).orderBy("draw")
     read = [page_blocks(row.html) for row in some.collect()]
     labels = [np.array([label_by_names(b) for b in page], int) for page in read]
     articles = [[b.text for b, y in zip(page, label) if y == 1] for page, label in zip(read, labels)]
