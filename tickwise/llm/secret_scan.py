@@ -136,8 +136,11 @@ def written(spans: str) -> Column:
 
 def secret_digest(found: DataFrame) -> DataFrame:
     """Counts by kind, a hash of the patterns' spans and the text of all spans."""
-    counts = [F.size(F.filter("base", lambda s, r=rank: s["rank"] == r)).cast("long").alias(f"n_{kind}") for rank, kind in enumerate(KINDS[:3])]
-    return found.select("doc_id", *counts, F.sha2(written("base"), 256).alias("base_sha256"), written("spans").alias("spans"))
+
+    def count(rank: int) -> Column:
+        return F.size(F.filter("base", lambda span: span["rank"] == rank)).cast("long").alias(f"n_{KINDS[rank]}")
+
+    return found.select("doc_id", *map(count, range(3)), F.sha2(written("base"), 256).alias("base_sha256"), written("spans").alias("spans"))
 
 
 def redact(found: DataFrame, mark: str = "[SECRET]") -> DataFrame:
