@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,7 +42,7 @@ def document_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(measure, "doc_id long, n_shingles long, set_id long")
 
 
-def possible_sets(docs: DataFrame, pool: int = 4_000_000) -> DataFrame:
+def possible_sets(docs: DataFrame, pool: int = 1_500_000) -> DataFrame:
     """``set_id`` of the sets that share enough shingles with other sets to have a partner at all.
 
     A partner lacks at most a fifth of a set's shingles, so within the head of the order it shares all but that
@@ -54,54 +53,49 @@ def possible_sets(docs: DataFrame, pool: int = 4_000_000) -> DataFrame:
     ranges = max(8, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     top = np.uint64(int(HEAD * 2**64))
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
-        hashes, owners, lacks, held = [], [], {}, 0
-
-        def rows() -> pd.DataFrame:
-            h, s = np.concatenate(hashes), np.concatenate(owners)
-            order = np.lexsort((s, h))
-            h, s = h[order], s[order]
-            new = np.r_[True, (h[1:] != h[:-1]) | (s[1:] != s[:-1])]
-            h, s = h[new], s[new]
-            begin = np.flatnonzero(np.r_[True, h[1:] != h[:-1]])
-            many = np.diff(np.r_[begin, len(h)]) > 1
-            names, at = np.unique(s, return_inverse=True)
-            known = np.bincount(at, np.repeat(many, np.diff(np.r_[begin, len(h)])), minlength=len(names)).astype(np.int64)
-            rest = np.array([lacks[x] for x in names.tolist()], np.int64) - known
-            cuts = np.searchsorted(h[begin], (np.arange(1, ranges) * (int(top) // ranges)).astype(np.uint64))
-            one = [np.split(x, cuts) for x in (h[begin].view(np.int64), s[begin], many)]
-            return pd.DataFrame({
-                "fragment": range(ranges), "hashes": one[0], "owners": one[1], "shared": one[2],
-                "sets": np.array_split(names, ranges), "lacks": np.array_split(rest, ranges),
-            })
-
+    def rows(heads: list[np.ndarray], lacks: dict[int, int]) -> pa.RecordBatch:
+        names = np.fromiter(lacks, np.int64, len(lacks))
+        owner = np.repeat(np.arange(len(heads), dtype=np.int32), [len(h) for h in heads])
+        hashes = np.concatenate(heads)
+        heads.clear()
+        order = np.argsort(hashes)
+        hashes, owner = hashes[order], owner[order]
+        del order
+        begin = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
+        size = np.diff(np.r_[begin, len(hashes)])
+        rest = np.fromiter(lacks.values(), np.int64, len(lacks)) - np.bincount(owner[np.repeat(size > 1, size)], minlength=len(names))
+        cuts = np.searchsorted(hashes[begin], (np.arange(1, ranges) * (int(top) // ranges)).astype(np.uint64))
+        even = np.arange(ranges + 1) * len(names) // ranges
+        lists = lambda edges, values: pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(values))
+        edges = np.r_[0, cuts, len(begin)]
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(range(ranges), pa.int32()), lists(edges, hashes[begin].view(np.int64)), lists(edges, names[owner[begin]]),
+                lists(edges, size > 1), lists(even, names), lists(even, rest),
+            ],
+            names=["fragment", "hashes", "owners", "shared", "sets", "lacks"],
+        )
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        heads, lacks, held = [], {}, 0
         for part in text_slices(batches):
             for shingles in shingle_sets(part.column("text").to_pylist()):
-                if len(shingles):
+                if len(shingles) and (name := _key(shingles)) not in lacks:
                     head = shingles[:np.searchsorted(shingles, top)]
-                    name = _key(shingles)
                     if len(head) <= len(shingles) // 5:  # too few in the head to tell: one that never needs a partner there
-                        head = shingles[:1]
-                        lacks[name] = -1
+                        head, lacks[name] = shingles[:1], -1
                     else:
                         lacks[name] = len(head) - len(shingles) // 5
-                    hashes.append(np.minimum(head, top))
-                    owners.append(np.full(len(head), name, np.int64))
+                    heads.append(np.minimum(head, top))
                     held += len(head)
             if held >= pool:
-                yield rows()
-                hashes, owners, lacks, held = [], [], {}, 0
+                yield rows(heads, lacks)
+                heads, lacks, held = [], {}, 0
         if held:
-            yield rows()
-
-    def send_arrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for frame in send(batches):
-            yield pa.RecordBatch.from_pandas(frame, schema=schema, preserve_index=False)
+            yield rows(heads, lacks)
 
-    longs = pa.list_(pa.int64())
-    schema = pa.schema([("fragment", pa.int32()), ("hashes", longs), ("owners", longs), ("shared", pa.list_(pa.bool_())), ("sets", longs), ("lacks", longs)])
     sent = docs.select("text").mapInArrow(
-        send_arrow, "fragment int, hashes array<long>, owners array<long>, shared array<boolean>, sets array<long>, lacks array<long>"
+        send, "fragment int, hashes array<long>, owners array<long>, shared array<boolean>, sets array<long>, lacks array<long>"
     )
 
     def count(table: pa.Table) -> pa.Table:
@@ -258,5 +252,5 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     lowest = rooted.join(lowest, "root").select("set_id", "lowest")
     named = first.join(lowest, "set_id", "left").select("set_id", F.coalesce("lowest", "doc_id").alias("component_id"))
     return sets.join(named, "set_id", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
+        "doc_id", "n_shingles", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
     )
