@@ -75,6 +75,7 @@ def pack_documents(
     windows: tuple[int, ...] = (1024, 512, 256, 128),
     step_tokens: int = 65_536,
     pool_tokens: int = 4_000_000,
+    control_as_text: bool = False,
 ) -> DataFrame:
     """Pack every document into sequences of at most ``windows[0]`` tokens; one row per piece.
 
@@ -82,7 +83,8 @@ def pack_documents(
     whole text followed by ``end_id``, so null and empty texts are one token. Repeated rows are packed
     like any other, each on its own. ``ids`` holds a piece's ids as little-endian unsigned 32-bit
     integers, ``offset`` its place in the sequence. ``step_id`` groups sequences of one window whose
-    sizes add up to ``step_tokens``, so that every training step costs the same.
+    sizes add up to ``step_tokens``, so that every training step costs the same; only the last group of each window
+    in a task may hold less. ``control_as_text`` tells how control strings inside a text are read (see ``WordEncoder``).
 
     Each task packs what it reads in pools of about ``pool_tokens``; nothing is shuffled, and a pool
     leaves at most one sequence with padding. Ids come from the partition number, so a retried task
@@ -90,16 +92,16 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer, control_as_text).encode
         end = end_id.to_bytes(4, "little")
         first = TaskContext.get().partitionId() << 40
         sequences, steps = first, first
+        open_steps: dict[int, tuple[int, int]] = {}  # per window, the step being filled and its room
 
         def emit(doc_ids: list, tokens: list[bytes]) -> pa.RecordBatch:
             nonlocal sequences, steps
             pieces = plan_pieces([len(t) // 4 for t in tokens], windows)
             step_of: dict[int, int] = {}
-            open_steps: dict[int, tuple[int, int]] = {}
             for *_, sequence, _, window in pieces:
                 if sequence not in step_of:
                     step, room = open_steps.get(window, (0, 0))

@@ -46,18 +46,20 @@ def unpack_block(data: bytes) -> tuple[list[int | None], list[bytes]]:
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, vocabulary: int = 49_408, block_ids: int = 1 << 20
+    docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, vocabulary: int = 49_408, block_ids: int = 1 << 20,
+    control_as_text: bool = False,
 ) -> None:
     """Encode every document and write the ids to ``path`` in ascending ``doc_id`` order.
 
     A document is the ids of its whole text (null: empty) and ``end_id``. Blocks hold whole documents
     and about ``block_ids`` ids, so one long document makes one large block. Null doc_ids come first;
     rows that share a doc_id are ordered by text. Files are written by Spark's Parquet writer, one row
-    per block, so retried tasks never leave half a file.
+    per block, so retried tasks never leave half a file. ``control_as_text`` tells how control strings inside a text
+    are read (see ``WordEncoder``).
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer).encode, end_id.to_bytes(4, "little")
+        encode, end = encoder(tokenizer, control_as_text).encode, end_id.to_bytes(4, "little")
         part, block = TaskContext.get().partitionId(), 0
         doc_ids, tokens, held = [], [], 0
 

@@ -18,18 +18,23 @@ class WordEncoder:
     ids of each distinct piece are remembered: real text repeats its words, so most pieces
     cost one dictionary lookup. The memory is emptied once it holds ``max_words`` pieces,
     which changes speed only.
+
+    A control string of the vocabulary inside a text, such as ``<|endoftext|>``, gives its control id, as in a plain call of
+    the tokenizer. With ``control_as_text`` it gives ordinary ids, so that no text can end a document early.
     """
 
     #: A space that a plain split would handle wrongly: white space or the end of the text follows.
     LOOSE = re.compile(r" (?:\s|\Z)")
     CUT = re.compile(r" (?=\S)")
 
-    def __init__(self, path: str, max_words: int = 1_200_000):
+    def __init__(self, path: str, control_as_text: bool = False, max_words: int = 1_200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # control strings inside a text are ordinary text
+        self.tokenizer.encode_special_tokens = control_as_text
+        control = [] if control_as_text else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.control = re.compile("|".join(map(re.escape, control)) or r"(?!)")
         self.max_words = max_words
         self.known: dict[str, bytes] = {}
         #: Ids that hold a space. Where words keep theirs, such an id tells where the next word begins.
@@ -53,6 +58,13 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null text counts as empty."""
+        whole = [i for i, t in enumerate(texts) if t and self.control.search(t)]
+        found = self._by_words([None if i in whole else t for i, t in enumerate(texts)] if whole else texts)
+        for i in whole:
+            found[i] = self._ids([texts[i]])[0]
+        return found
+
+    def _by_words(self, texts: list[str | None]) -> list[bytes]:
         if len(self.known) > self.max_words:
             self.known.clear()
         words = [(self.CUT.split(t) if self.LOOSE.search(t) else t.split(" ")) if t else [""] for t in texts]
@@ -65,11 +77,12 @@ class WordEncoder:
         return [first + b"".join(map(known, islice(w, 1, None))) for first, w in zip(self._ids([w[0] for w in words]), words)]
 
 
-_encoders: dict[str, WordEncoder] = {}
+_encoders: dict[tuple[str, bool], WordEncoder] = {}
 
 
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, control_as_text: bool = False) -> WordEncoder:
     """This process's encoder for a vocabulary file; kept between tasks."""
-    if path not in _encoders:
-        _encoders[path] = WordEncoder(path)
-    return _encoders[path]
+    key = path, control_as_text
+    if key not in _encoders:
+        _encoders[key] = WordEncoder(*key)
+    return _encoders[key]
