@@ -1,5 +1,7 @@
 """Text operators against brute force, exact round trips and made-up odd rows."""
 
+import hashlib
+import json
 import re
 import uuid
 from collections import Counter
@@ -30,11 +32,11 @@ ODD = [(1, None), (2, ""), (3, " \n "), (4, "one two"), (5, "one two"), (6, word
 
 
 @cache
-def reference_ids(name, text, end):
+def reference_ids(name, text, end, control_as_text=False):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(vocabulary(name))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = control_as_text
     return tokenizer.encode(text or "", add_special_tokens=False).ids + [end]
 
 
@@ -103,6 +105,23 @@ def test_secrets_are_found_and_redacted(spark):
     assert clean[11] == "[SECRET] and [SECRET]" and clean[1] is None and clean[12] == "secret = abc"
 
 
+def test_pattern_spans_and_counts_equal_brute_force(spark):
+    # Credentials made up for the test, in every order, with some too short to count.
+    rng = np.random.default_rng(8)
+    parts = ["password: hunter22", "api-key=x", "ApiKey = 'abcdef'", "AKIA" + "Z9" * 9, "AKIA12", "0f" * 13, "abc123", "token=secret=abcdefg", "é", "\n", "secret: " + "a1" * 15]
+    texts = ODD + [(100 + i, " ".join(rng.choice(parts, rng.integers(1, 9)))) for i in range(200)]
+    assign = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    expected = Counter()
+    for doc, text in texts:
+        spans = [(m.start(), 0, m.end()) for m in re.finditer(assign, text or "") if len(m[2]) >= 6]
+        spans += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 20]
+        spans += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text or "") if len(m[0]) >= 24]
+        line = ",".join(f"{secret_scan.KINDS[k]}:{a}:{b}" for a, k, b in sorted(spans))
+        expected[(doc, *(sum(k == kind for _, k, _ in spans) for kind in range(3)), hashlib.sha256(line.encode()).hexdigest())] += 1
+    found = secret_scan.secret_digest(secret_scan.find_secrets(documents(spark, texts))).drop("spans")
+    assert Counter(map(tuple, found.collect())) == expected
+
+
 def test_ordinary_long_strings_are_no_secrets(spark):
     clean = [
         "-" * 24, "=" * 30, "2024-01-05/2024-02-06", "usr/local/share/python3/site-packages", "getUserAccountByIdentifier", "MAX_CONNECTION_TIMEOUT_SECONDS",
@@ -237,7 +256,7 @@ def test_tool_calls_are_ordered_checked_and_linked(spark):
         (1, "d", 3, "other", None, ["e"]), (1, "e", 3, "add", '{"x": 1, "q": 0}', ["d"]), (1, None, 3, "add", "{}", []), (1, "a", 1, "add", '{"y": 2, "x": 1}', []),
     ]
     results = [(1, "a", "3"), (1, "a", "3"), (2, "a", "lost"), (1, "c", None)]
-    schemas = [("add", '{"properties": {"x": {"type": "integer"}, "y": {"type": "integer"}}, "required": ["x"]}')]
+    schemas = [("add", '{"properties": {"x": {"type": "integer"}, "y": {"type": "integer"}}, "required": ["x"], "additionalProperties": false}')]
     linked = tool_calls.link_tool_calls(
         spark.createDataFrame(calls, "conv_id long, call_id string, turn int, tool string, arguments string, needs array<string>"),
         spark.createDataFrame(results, "conv_id long, call_id string, content string"), spark.createDataFrame(schemas, "tool string, schema string"),
@@ -250,6 +269,51 @@ def test_tool_calls_are_ordered_checked_and_linked(spark):
     assert linked.where("call_id = 'a' and conv_id = 1").first().json == '{"arguments":{"x":1,"y":2},"id":"a","name":"add","result":"3"}'
 
 
+def test_arguments_are_checked_by_the_rules_of_json_schemas():
+    schema = {
+        "properties": {
+            "n": {"type": ["integer", "null"]}, "unit": {"enum": ["km", 1]}, "to": {"type": "object", "properties": {"x": {"type": "number"}}, "required": ["x", "y"]},
+            "ids": {"type": "array", "items": {"type": "string"}},
+        }, "required": ["n"],
+    }
+    errors = lambda **arguments: tool_calls.argument_errors(arguments, schema)
+    assert errors(n=None, free=1) == errors(n=1.0, unit="km", ids=[]) == []
+    assert errors(n=True) == ["n is no integer or null"] and errors(n=1.5) == ["n is no integer or null"]
+    assert errors(n=1, unit=True) == ["unit is none of the allowed values"]
+    assert errors(to={"x": "1"}, ids=["a", 2]) == ["ids[1] is no string", "missing n", "missing to.y", "to.x is no number"]
+    assert tool_calls.argument_errors({"a": 1}, {"type": 3, "properties": [], "required": {}, "enum": 1}) == []
+
+
+def test_no_argument_or_schema_text_crashes(spark):
+    # Deliberately broken calls and schemas, made up for the test.
+    cases = [
+        ("ok", '{"a": "\\ud800", "\\udfff": 1}', '{"type": "object", "additionalProperties": {"type": "string"}}'), ("deep", '{"a":' + "[" * 100_000 + "]" * 100_000 + "}", "{}"),
+        ("nan", '{"a": NaN}', "{}"), ("large", '{"a": 1e999}', "{}"), ("list", "[1]", "true"), ("schema", "{}", "{"), ("odd schema", "{}", "[]"), ("empty", "", "{}"),
+    ]
+    calls = spark.createDataFrame([(1, t, 0, t, a, None) for t, a, _ in cases], "conv_id long, call_id string, turn int, tool string, arguments string, needs array<string>")
+    results = spark.createDataFrame([], "conv_id long, call_id string, content string")
+    linked = tool_calls.link_tool_calls(calls, results, spark.createDataFrame([(t, s) for t, _, s in cases], "tool string, schema string"))
+    errors = {r.tool: r.errors for r in linked.collect() if json.loads(r.json)["name"] == r.tool}
+    assert errors == {
+        "ok": ["\ufffd is no string"], "deep": ["arguments are nested too deeply"], "nan": ["arguments are no JSON"], "large": ["arguments are no JSON"],
+        "list": ["arguments is no object"], "schema": ["schema of schema is broken"], "odd schema": ["schema of odd schema is broken"], "empty": [],
+    }
+    assert tool_calls.link_tool_calls(calls.limit(0), results, spark.createDataFrame([], "tool string, schema string")).count() == 0
+
+
+def test_levels_of_tool_calls_equal_a_plain_loop(spark):
+    rng = np.random.default_rng(4)
+    needs = {f"c{i}": [f"c{i - 1}"] for i in range(1, 3000)} | {"c0": []}  # a long chain
+    for i in range(200):  # calls with none to three needs, some of them in circles
+        needs[f"d{i}"] = [f"d{k}" for k in rng.integers(0, i + 2 if i % 50 == 0 else max(1, i), rng.integers(0, 4))] if i else []
+    needs |= {"e0": ["e1"], "e1": ["e0"], "e2": ["e1"], "e3": ["e2", "c5"], "f": ["c2999", "d3"], "g": ["f"]}
+    level: dict = {}
+    while new := {c: max([level[n] + 1 for n in set(ns) if n in needs], default=0) for c, ns in needs.items() if c not in level and all(n in level for n in ns if n in needs)}:
+        level |= new
+    calls = spark.createDataFrame([(1, c, n) for c, n in needs.items()], "conv_id long, call_id string, needs array<string>")
+    assert {r.call_id: r.level for r in tool_calls._levels(calls).collect()} == level
+
+
 def test_pipeline_stages_keep_clean_documents(spark, scratch):
     bench = words(20, 777)
     # Made up for the test: one exact copy, one benchmark passage and one credential among clean texts.
@@ -261,6 +325,36 @@ def test_pipeline_stages_keep_clean_documents(spark, scratch):
     assert stages.redact_secrets(spark, kept.withColumn("n_chars", F.lit(0)), scratch).where("text like '%hunter22%'").count() == 0
 
 
+def test_rows_that_share_an_id_are_judged_each_on_its_own(spark, scratch):
+    # Made up for the test: repeated rows, a copy without an id, and clean texts that share an id with a copy and with a benchmark passage.
+    bench = words(20, 777)
+    texts = [(1, words(50, 1)), (1, words(50, 1)), (None, words(50, 1)), (2, words(50, 1)), (2, words(50, 2)), (3, bench), (3, words(50, 3)), (4, None), (4, None)]
+    path = f"{scratch}/{uuid.uuid4().hex}"
+    docs = documents(spark, texts).withColumn("row", F.lit("kept"))
+    docs.write.parquet(path)
+    spark.createDataFrame([(1, bench)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for rows in (docs, spark.read.parquet(path)):
+        kept = stages.drop_contaminated(spark, stages.drop_near_duplicates(spark, rows, scratch), scratch)
+        assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([texts[0], texts[4], texts[6], texts[7], texts[8]])
+        assert kept.columns == docs.columns
+
+
+def test_packing_shares_steps_between_pools(spark):
+    docs = spark.range(200).select(F.col("id").alias("doc_id"), F.lit("some words to pack " * 50).alias("text")).coalesce(1)
+    pieces = packing.pack_documents(docs, vocabulary("byte_bpe_50k.json"), step_tokens=4096, pool_tokens=3000)
+    steps = pieces.groupBy("window", "step_id").agg(F.sum("length").alias("n")).collect()
+    sizes = {w: sorted(r.n for r in steps if r.window == w) for w in {r.window for r in steps}}
+    # All but the last step of a window are full, but for the padding that every pool leaves once.
+    assert all(n > 0.8 * 4096 for s in sizes.values() for n in s[1:])
+
+
+def test_control_strings_can_stay_ordinary_text(spark):
+    docs = documents(spark, [(7, "a <|endoftext|> b")])
+    for plain in (False, True):
+        ids = packing.pack_documents(docs, vocabulary("byte_bpe_50k.json"), control_as_text=plain).first().ids
+        assert np.frombuffer(ids, "<u4").tolist() == reference_ids("byte_bpe_50k.json", "a <|endoftext|> b", 0, plain)
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     assert packing.pack_documents(none, vocabulary("byte_bpe_50k.json")).count() == 0
