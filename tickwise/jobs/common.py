@@ -18,6 +18,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
+def later_tick(tick: str, minutes: int) -> str:
+    """The tick ``minutes`` after ``tick``, or before it if negative."""
+    return (datetime.strptime(tick, TICK_PY_FORMAT) + timedelta(minutes=minutes)).strftime(TICK_PY_FORMAT)
+
+
 def next_tick_after(snapshots: DataFrame, minutes: int, state: DataFrame | None = None) -> str | None:
     """The tick ``minutes`` after the newest snapshot: the tick a scheduler runs next.
 
@@ -25,9 +30,7 @@ def next_tick_after(snapshots: DataFrame, minutes: int, state: DataFrame | None
     """
     stored = re.findall(r"/ts=(\d{14})/", "\n".join(state.inputFiles())) if state is not None else []
     newest = max(filter(None, [snapshots.agg(F.max("ts")).first()[0], *stored]), default=None)
-    if newest is None:
-        return None
-    return (datetime.strptime(newest, TICK_PY_FORMAT) + timedelta(minutes=minutes)).strftime(TICK_PY_FORMAT)
+    return newest and later_tick(newest, minutes)
 
 
 def pacing_tick(spark: SparkSession, folder: str, tick: str | None, prior: str = "bwk_prior") -> str:

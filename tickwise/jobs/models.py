@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickwise import schemas
 from tickwise.jobs.common import model_tick, next_tick_after, table
 from tickwise.operators import interchange, quality, ridge
-from tickwise.plans import replay, reports, scoring, ticks
+from tickwise.plans import replay, reports, scoring, ticks, trends
 from tickwise.session import materialize, run_folder
 from tickwise.sources.snapshots import (latest_snapshot, read_state, write_partitioned, write_snapshot,
                                         write_snapshots)
@@ -57,6 +57,11 @@ def arm_click_rates(spark: SparkSession, folder: str) -> DataFrame:
     return quality.arm_click_rates(quality.feedback_dedup(table(spark, folder, "feedback")))
 
 
+def click_rate_shifts(spark: SparkSession, folder: str, least: int = 100) -> DataFrame:
+    """When each template's click rate changed most, with at least ``least`` impressions on either side."""
+    return trends.click_rate_shifts(quality.feedback_dedup(table(spark, folder, "feedback")), least)
+
+
 def uncatalogued_feedback(spark: SparkSession, folder: str) -> DataFrame:
     """Feedback templates not on offer at their batch tick, which train only ALL."""
     return quality.uncatalogued_feedback(table(spark, folder, "feedback"), table(spark, folder, "template_catalog"))
@@ -123,10 +128,10 @@ def identity_priors(spark: SparkSession, folder: str) -> DataFrame:
     return ridge.identity_priors(ridge.arm_catalog(table(spark, folder, "template_catalog")))
 
 
-def import_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse text model snapshots; rows with malformed columns also go to a quarantine table."""
+def import_models(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Parse text model snapshots; rows with malformed columns also go, as text, to ``quarantine`` under ``path``."""
     rows = interchange.import_models(table(spark, folder, "model_text"))
-    path = run_folder(spark, "import_models")
+    path = path or run_folder(spark, "import_models")
     text = table(spark, folder, "model_text")
     bad = rows.where(~F.col("ok")).select("template_id", "ts").distinct()
     text.join(bad, ["template_id", "ts"], "left_semi").write.parquet(f"{path}/quarantine")
@@ -235,11 +240,14 @@ def linucb_backfill(spark: SparkSession, folder: str, start: str = EXAMPLE_BACKF
                     state: str | None = None) -> DataFrame:
     """Re-run the model snapshots from batch ``start`` on after late feedback; returns the whole model table.
 
-    Snapshots before ``start`` are kept as they are; a table without any is filled from the first batch on.
+    Snapshots before ``start`` are kept as they are; a table without any is first filled up to there.
     """
     path = state or run_folder(spark, "linucb_backfill")
-    filled = not read_state(spark, path, schemas.MODEL_STATE).where(F.col("ts") < F.lit(start)).isEmpty()
-    _replay_models(spark, folder, path, start if filled else None)
+    if read_state(spark, path, schemas.MODEL_STATE).where(F.col("ts") < F.lit(start)).isEmpty():
+        before = table(spark, folder, "feedback").where(F.col("ts") < F.lit(start)).agg(F.max("ts")).first()[0]
+        if before:
+            _replay_models(spark, folder, path, None, before)
+    _replay_models(spark, folder, path, start)
     return read_state(spark, path, schemas.MODEL_STATE)
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tickwise import schemas
 from tickwise.functions import clock
-from tickwise.jobs.common import next_tick_after, pacing_tick, table
+from tickwise.jobs.common import later_tick, next_tick_after, pacing_tick, table
 from tickwise.operators import pacing, quality
-from tickwise.plans import replay, reports, ticks
+from tickwise.plans import replay, reports, ticks, trends
 from tickwise.session import materialize, run_folder
 from tickwise.sources.snapshots import latest_snapshot as newest_before
 from tickwise.sources.snapshots import read_state, write_snapshot, write_snapshots
@@ -134,31 +134,26 @@ def pid_update(spark: SparkSession, folder: str, tick: str | None = None, state:
 
 
 def pacing_update(spark: SparkSession, folder: str, tick: str | None = None) -> DataFrame:
-    """BwK and PID for one tick side by side, sharing one read of the tick's consumption."""
+    """BwK and PID for one tick side by side, from one slot of consumption and the newest snapshot of each.
+
+    Repeated rows of the inputs count once, and of differing copies the largest value is taken.
+    """
     tick = pacing_tick(spark, folder, tick)
-    cfg = table(spark, folder, "segment_config")
-    slot = pacing.read_slot(table(spark, folder, "consumption"), tick).distinct()
-    t = replay.tick_frame(spark, [tick])
-    bwk = replay.bwk_replay(table(spark, folder, "allocation_plan"), cfg, slot, table(spark, folder, "bwk_prior"), t)
-    pid = replay.pid_replay(table(spark, folder, "pacing_plan"), cfg, slot, table(spark, folder, "pid_prior"), t)
-    shared = pacing.dedup_consumption(slot).select("job_id", "iscons", "consumed_uv_num")
-    caps = _tick_caps(spark, folder, tick)
-    b = bwk.select("job_id", "iscons", "theta", "epsilon", F.col("dual").alias("bwk_dual"))
-    p = pid.select("job_id", "iscons", "p_t", "d_t", F.col("dual").alias("pid_dual"))
-    out = b.join(p, pacing.KEY, "full").join(shared, pacing.KEY, "left").join(caps, pacing.KEY, "left")
-    consumed = F.coalesce("consumed_uv_num", F.lit(0)).cast("bigint")
-    exhausted = F.coalesce(consumed >= F.col("bwk_cap"), F.lit(False)) | F.coalesce(consumed >= F.col("pid_cap"), F.lit(False))
-    return out.select("job_id", "iscons", consumed.alias("consumed"), "theta", "epsilon", "bwk_dual", "p_t", "d_t",
-                      "pid_dual", exhausted.alias("exhausted"))
-
-
-def _tick_caps(spark, folder, tick) -> DataFrame:
-    cfg = table(spark, folder, "segment_config")
-    b = pacing.segment_targets(pacing.dedup_plan(pacing.plan_for_tick(table(spark, folder, "allocation_plan"), tick)), cfg)
-    p = pacing.segment_targets(
-        pacing.dedup_plan(pacing.plan_for_tick(table(spark, folder, "pacing_plan"), tick, slot=None)), cfg)
-    return (b.groupBy(*pacing.KEY).agg(F.max("cap").alias("bwk_cap"))
-            .join(p.groupBy(*pacing.KEY).agg(F.max("cap").alias("pid_cap")), pacing.KEY, "full"))
+    config, midnight = table(spark, folder, "segment_config"), clock.is_midnight(F.lit(tick))
+    slot = pacing.dedup_consumption(pacing.read_slot(table(spark, folder, "consumption"), tick))
+    plan = lambda name: pacing.dedup_plan(table(spark, folder, name))
+
+    def state(name: str, *columns: str) -> DataFrame:
+        rows = newest_before(table(spark, folder, name), tick)
+        return rows.groupBy(*pacing.KEY, "ts").agg(*[F.max(c).alias(c) for c in columns])
+
+    bwk = pacing.bwk_dual(ticks.bwk_attach(plan("allocation_plan"), config, slot, state("bwk_prior", "theta"), tick), midnight)
+    pid = pacing.pid_dual(ticks.pid_term_rows(plan("pacing_plan"), config, slot, state("pid_prior", "dual", "p_t"), tick), midnight)
+    b = bwk.select(*pacing.KEY, F.col("consumed").alias("_b"), "theta", "epsilon", F.col("dual").alias("bwk_dual"), F.col("exhausted").alias("_hit_b"))
+    p = pid.select(*pacing.KEY, F.col("consumed").alias("_p"), "p_t", "d_t", F.col("dual").alias("pid_dual"), F.col("exhausted").alias("_hit_p"))
+    hit = F.coalesce("_hit_b", F.lit(False)) | F.coalesce("_hit_p", F.lit(False))
+    return b.join(p, pacing.KEY, "full").select(
+        "job_id", "iscons", F.coalesce("_b", "_p").alias("consumed"), "theta", "epsilon", "bwk_dual", "p_t", "d_t", "pid_dual", hit.alias("exhausted"))
 
 
 def _history(spark, folder, plan_name, prior_name, run, first=None, last=None) -> DataFrame:
@@ -218,6 +213,11 @@ def pacing_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.pacing_daily_summary(*_inputs(spark, folder))
 
 
+def delivery_forecast(spark: SparkSession, folder: str, hour: int = 6) -> DataFrame:
+    """Where each campaign-segment's delivery will end, forecast at local ``hour`` o'clock from earlier days."""
+    return trends.delivery_forecast(table(spark, folder, "consumption"), hour)
+
+
 def backfill(plan: DataFrame, config: DataFrame, consumption: DataFrame, prior: DataFrame, state_path: str,
              schema, run, start: str, last: str | None = None) -> None:
     """Recompute every tick from ``start`` on, seeded from the stored snapshot before it.
@@ -246,8 +246,9 @@ def pacing_backfill(spark: SparkSession, folder: str, start: str = EXAMPLE_BACKF
         prior = table(spark, folder, prior_name)
         path = f"{state}/{name}"
         first, last = replay.consumption_span_ticks(cons).agg(F.min("ts"), F.max("ts")).first()
-        filled = not read_state(spark, path, schema).where(F.col("ts") < F.lit(start)).isEmpty()
-        backfill(plan, config, cons, prior, path, schema, run, start if filled else min(first, start), last)
+        if first < start and read_state(spark, path, schema).where(F.col("ts") < F.lit(start)).isEmpty():
+            backfill(plan, config, cons, prior, path, schema, run, first, later_tick(start, -clock.SLOT_MINUTES))
+        backfill(plan, config, cons, prior, path, schema, run, start, last)
         out.append(read_state(spark, path, schema).select(F.lit(name).alias("controller"), "job_id", "iscons",
                                                           "ts", "dual"))
     return out[0].unionByName(out[1])

@@ -11,12 +11,12 @@ from tickwise import schemas
 from tickwise.functions import clock
 from tickwise.jobs.common import table
 from tickwise.operators import ridge
-from tickwise.plans import replay
+from tickwise.plans import replay, trends
 from tickwise.session import run_folder
 from tickwise.sources.snapshots import read_state
 from tickwise.sources.tables import stream_table
 from tickwise.streaming import monitors
-from tickwise.streaming.replaying import replay_batch_fn, run_until_drained
+from tickwise.streaming.replaying import applied_ticks, replay_batch_fn, run_until_drained
 
 
 def pacing_stream(spark: SparkSession, folder: str, controller: str, run: str | None = None,
@@ -35,7 +35,7 @@ def pacing_stream(spark: SparkSession, folder: str, controller: str, run: str |
     run = run or run_folder(spark, f"{controller}_stream")
     plan, config = table(spark, folder, plan_name), table(spark, folder, "segment_config")
     process = replay_batch_fn(
-        f"{run}/landed", f"{run}/state", schemas.CONSUMPTION, schema, clock.slot_tick,
+        run, schemas.CONSUMPTION, schema, clock.slot_tick,
         table(spark, folder, prior_name),
         lambda cons, ticks, seed: fn(plan, config, cons, seed, ticks),
         by="ds")
@@ -58,7 +58,11 @@ def model_stream(spark: SparkSession, folder: str, run: str | None = None,
                  stop_after_batches: int | None = None, stream_folder: str | None = None,
                  files_per_batch: int | None = None) -> DataFrame:
     """Click-model updates as feedback batches stream in; rows with unusable features are
-    quarantined per micro-batch."""
+    quarantined per micro-batch.
+
+    A micro-batch is landed as its sums per arm and tick, so what is kept, and what late rows make the stream read
+    again, depends on arms and ticks, not on impressions.
+    """
     run = run or run_folder(spark, "linucb_stream")
     catalog = table(spark, folder, "template_catalog")
     prior = ridge.parse_models(table(spark, folder, "model_text")).drop("ok", "untrained")
@@ -67,10 +71,15 @@ def model_stream(spark: SparkSession, folder: str, run: str | None = None,
         bad = ridge.feature_columns(batch).where(F.col("f").isNull()).drop("f")
         bad.write.mode("overwrite").parquet(f"{run}/quarantine/epoch={epoch_id}")
 
+    def sums(batch: DataFrame) -> DataFrame:
+        # Ticks whose rows are all unusable are kept too, with no arm.
+        return replay.batch_sums(batch).unionByName(batch.select("ts").distinct(), allowMissingColumns=True)
+
     process = replay_batch_fn(
-        f"{run}/landed", f"{run}/state", schemas.FEEDBACK, schemas.MODEL_STATE, lambda: F.col("ts"), prior,
-        lambda fb, ticks, seed: replay.linucb_replay(catalog, fb, seed, ticks),
-        by="ts", quarantine=quarantine)
+        run, schemas.BATCH_SUMS, schemas.MODEL_STATE, lambda: F.col("ts"), prior,
+        lambda rows, ticks, seed: replay.replay_sums(
+            catalog, ridge.merge_sums(rows.where("n > 0"), ["template_id", "ts"], 3), seed, ticks),
+        by="ts", reduce=sums, quarantine=quarantine)
     source = stream_table(spark, stream_folder or folder, "feedback", files_per_batch)
     run_until_drained(source, process, f"{run}/checkpoint", stop_after_batches)
     return read_state(spark, f"{run}/state", schemas.MODEL_STATE)
@@ -105,3 +114,27 @@ def exhaustion_alert_stream(spark: SparkSession, folder: str, run: str | None =
     run_until_drained(source, process, f"{run}/checkpoint", stop_after_batches)
     return read_state(spark, f"{run}/alerts", monitors.ALERT_SCHEMA).groupBy("job_id", "iscons", "pacing_day").agg(
         F.min("first_exhausted").alias("first_exhausted"))
+
+
+def stream_lag(spark: SparkSession, folder: str, runs: str) -> DataFrame:
+    """How far the controller streams are behind the tables they read: ticks and minutes, one row per stream.
+
+    ``runs`` holds their run folders ``bwk_stream``, ``pid_stream`` and ``linucb_stream``; a missing one has applied nothing.
+    """
+    ticks = {"consumption": clock.slot_tick(), "feedback": F.col("ts")}
+    lags = [
+        trends.stream_lag(name, table(spark, folder, source).select(ticks[source].alias("tick")), applied_ticks(spark, f"{runs}/{name}"))
+        for name, source in (("bwk_stream", "consumption"), ("pid_stream", "consumption"), ("linucb_stream", "feedback"))
+    ]
+    return lags[0].unionByName(lags[1]).unionByName(lags[2])
+
+
+def feed_silence_alerts(spark: SparkSession, folder: str, least: int = 2, run: str | None = None,
+                        stop_after_batches: int | None = None, stream_folder: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
+    """Campaign-segments that stopped reporting for ``least`` slots or more, from streamed consumption."""
+    run = run or run_folder(spark, "feed_silence_alerts")
+    source = stream_table(spark, stream_folder or folder, "consumption", files_per_batch)
+    run_until_drained(source, monitors.feed_silence_fn(f"{run}/landed", f"{run}/alerts", least), f"{run}/checkpoint",
+                      stop_after_batches)
+    return monitors.current_silences(spark, f"{run}/alerts")

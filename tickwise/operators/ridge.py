@@ -102,6 +102,12 @@ def pooled_sums(sums: DataFrame, d: int, key: str = POOLED) -> DataFrame:
     ).select(F.lit(key).alias("template_id"), "n", "gram", "b")
 
 
+def merge_sums(sums: DataFrame, keys: list[str], d: int) -> DataFrame:
+    """Add up ``n``, ``gram`` and ``b`` of rows that share ``keys``, as when sums were made portion by portion."""
+    total = lambda c, size: F.array(*[F.coalesce(F.sum(F.col(c)[i]), F.lit(0.0)) for i in range(size)]).alias(c)
+    return sums.groupBy(*keys).agg(F.sum("n").alias("n"), total("gram", d * d), total("b", d))
+
+
 def stack_pooled(arm_sums: DataFrame, pooled: DataFrame) -> DataFrame:
     """Per-arm rows (NULL and reserved keys left out) with the pooled row appended."""
     arms = without_reserved(arm_sums.where(F.col("template_id").isNotNull()))

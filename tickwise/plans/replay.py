@@ -219,13 +219,27 @@ def pid_replay(plan: DataFrame, config: DataFrame, consumption: DataFrame, prior
     return out.select("job_id", "dual", "p_t", "d_t", "iscons", "ts")
 
 
+def batch_sums(feedback: DataFrame, design=ridge.linear_design, d: int = 3) -> DataFrame:
+    """Per-(arm, tick) sums of the usable impressions, the reserved key rejected: all that the models need of them."""
+    return ridge.ridge_sums(ridge.without_reserved(ridge.design_rows(feedback, design)), ["template_id", "ts"], d)
+
+
 def linucb_replay(catalog: DataFrame, feedback: DataFrame, prior_models: DataFrame,
                   ticks: DataFrame | None = None, design=ridge.linear_design, d: int = 3) -> DataFrame:
     """Model history for every batch tick, equal to applying the LinUCB tick job in order.
 
     Each feedback row counts once, at the tick equal to its batch ``ts``. Heavy work is one
-    aggregation of the impressions to per-(arm, tick) sums; everything after it runs on
-    tables of arms x ticks:
+    aggregation of the impressions to per-(arm, tick) sums; see ``replay_sums`` for the rest.
+    """
+    if ticks is None:
+        ticks = feedback.select("ts").distinct()
+    ticks = materialize(ticks.select("ts").distinct())
+    lo, hi = ticks.agg(F.min("ts"), F.max("ts")).first()
+    return replay_sums(catalog, batch_sums(feedback.where(F.col("ts").between(F.lit(lo), F.lit(hi))), design, d), prior_models, ticks, d)
+
+
+def replay_sums(catalog: DataFrame, sums: DataFrame, prior_models: DataFrame, ticks: DataFrame, d: int = 3) -> DataFrame:
+    """The same history from per-(arm, tick) ``sums`` (see ``batch_sums``). All tables are of the size arms x ticks:
 
     * ALL is trained on every impression, so its A and b are its seed plus running sums
       of per-tick pooled totals; its theta at the previous tick is the pooled seed g.
@@ -234,9 +248,7 @@ def linucb_replay(catalog: DataFrame, feedback: DataFrame, prior_models: DataFra
       b = g(tick before that impression) + running reward sum. A run that starts at the
       first tick from a trained prior row starts from that row's A and b instead.
     """
-    spark = feedback.sparkSession
-    if ticks is None:
-        ticks = feedback.select("ts").distinct()
+    spark = sums.sparkSession
     # The batch ticks of the range: one per feedback batch, a list the size of the span.
     tick_list = sorted(r.ts for r in ticks.select("ts").distinct().collect())
     if not tick_list:
@@ -244,10 +256,7 @@ def linucb_replay(catalog: DataFrame, feedback: DataFrame, prior_models: DataFra
     lo, hi = tick_list[0], tick_list[-1]
     ix = spark.createDataFrame(list(enumerate(tick_list, start=1)), "idx int, ts string")
     prior = materialize(latest_snapshot(prior_models, lo).distinct())
-
-    # Per arm and tick sums of the impressions: the only pass over the feedback.
-    fb = ridge.without_reserved(ridge.design_rows(feedback.where(F.col("ts").between(lo, hi)), design))
-    sums = materialize(ridge.ridge_sums(fb.join(F.broadcast(ix.select("ts")), "ts"), ["template_id", "ts"], d))
+    sums = materialize(sums.join(F.broadcast(ix.select("ts")), "ts"))
 
     # Pooled ALL row per tick: seed plus running totals.
     g0 = ridge.pooled_theta(prior, d)

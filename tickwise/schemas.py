@@ -45,6 +45,9 @@ MODEL_STATE = _struct(
     ("param_theta", _VEC), ("ts", _S),
 )
 
+#: Sums of one arm's impressions in one batch tick.
+BATCH_SUMS = _struct(("template_id", _S), ("ts", _S), ("n", _L), ("gram", _VEC), ("b", _VEC))
+
 INGESTED_FEEDBACK = _struct(
     ("impression_id", _L), ("template_id", _S), ("f1", _D), ("f2", _D), ("clicked", _I), ("event_time", T.TimestampNTZType()),
     ("ts", _S), ("valid", T.BooleanType()),

@@ -1,15 +1,15 @@
-"""Streaming monitors: exactly-once click counts and budget-exhaustion alerts."""
+"""Streaming monitors: exactly-once click counts, budget-exhaustion alerts and silent feeds."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise import schemas
 from tickwise.functions import clock
 from tickwise.operators import quality
-from tickwise.plans import replay
+from tickwise.plans import replay, trends
 from tickwise.sources.snapshots import read_state, write_partitioned
 from tickwise.streaming.replaying import land, landed
 
@@ -76,3 +76,52 @@ def exhaustion_alerts_fn(plan: DataFrame, config: DataFrame, land_path: str, ale
         new.write.mode("overwrite").parquet(f"{alert_path}/epoch={epoch_id}")
 
     return process
+
+
+COUNTED = T.StructType([
+    T.StructField("job_id", T.LongType()), T.StructField("iscons", T.LongType()), T.StructField("tick", T.StringType()),
+    T.StructField("day", T.StringType()),
+])
+SILENCES = T.StructType([
+    T.StructField("job_id", T.LongType()), T.StructField("iscons", T.LongType()), T.StructField("silent_from", T.StringType()),
+    T.StructField("slots", T.LongType()), T.StructField("resumed", T.StringType()), T.StructField("day", T.StringType()),
+    T.StructField("newest", T.StringType()), T.StructField("epoch", T.LongType()),
+])
+
+
+def feed_silence_fn(land_path: str, alert_path: str, least: int = 2):
+    """``foreachBatch`` function that keeps the silences of every campaign-segment (see ``trends.feed_silences``).
+
+    A batch lands its slots with a count by pacing day. The days it touches are judged anew, and so is the day of the
+    newest slot so far, where silences may still last. Each judgement is written under the batch's epoch with one row
+    per day that names no campaign: a day's newest epoch holds its valid alerts, also if there are none left. A retried
+    batch writes the same rows again.
+    """
+
+    def process(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.select("job_id", "iscons", "consumed_uv_num", clock.slot_tick().alias("tick")).withColumn("day", clock.local_day("tick")).persist()
+        (batch.where("consumed_uv_num is not null").select("job_id", "iscons", "tick", "day").distinct()
+         .write.mode("overwrite").partitionBy("day").parquet(f"{land_path}/epoch={epoch_id}"))
+        newest, days = batch.agg(F.max("tick"), F.collect_set("day")).first()
+        batch.unpersist()
+        if newest is None:
+            return
+        before = read_state(spark, alert_path, SILENCES).where(F.col("epoch") < F.lit(epoch_id)).agg(F.max(F.struct("newest", "day"))).first()[0]
+        if before:
+            newest, days = max(newest, before.newest), sorted({*days, before.day})
+        counted = read_state(spark, land_path, COUNTED).where(F.col("day").isin(days))
+        found = trends.feed_silences(counted, newest, least)
+        # The marker of the newest slot's own day is the one that the next batch looks for.
+        judged = spark.createDataFrame([(day,) for day in days], "day string")
+        at = F.when(F.col("day") == clock.local_day(F.lit(newest)), F.lit(newest))
+        found.unionByName(judged.withColumn("newest", at), allowMissingColumns=True).write.mode("overwrite").parquet(f"{alert_path}/epoch={epoch_id}")
+
+    return process
+
+
+def current_silences(spark: SparkSession, alert_path: str) -> DataFrame:
+    """The valid alerts of a stream: those of each pacing day's newest judgement."""
+    alerts = read_state(spark, alert_path, SILENCES)
+    valid = alerts.groupBy("day").agg(F.max("epoch").alias("epoch"))
+    return alerts.where("job_id is not null").join(valid, ["day", "epoch"]).select("job_id", "iscons", "silent_from", "slots", "resumed")

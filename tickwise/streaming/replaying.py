@@ -7,7 +7,8 @@ State lives in the snapshot table, not in a streaming state store:
    lands the same rows once;
 2. the ticks to (re)compute are every landed tick from the batch's earliest tick on;
 3. the replay of those ticks is seeded from the newest stored snapshot strictly before
-   them and overwrites exactly their partitions.
+   them and overwrites exactly their partitions;
+4. the newest tick applied is recorded under the same epoch, to watch how far the stream is behind.
 
 Because a tick only ever reads snapshots before itself, reprocessing is idempotent: a
 restart at any point, a retried batch, or rows of an already processed tick arriving
@@ -26,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickwise.sources.snapshots import read_state, write_snapshots
 
+APPLIED = T.StructType([T.StructField("tick", T.StringType())])
 Replay = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
 
 
@@ -46,31 +48,43 @@ def land(batch: DataFrame, path: str, epoch_id: int, by: str) -> None:
      .parquet(f"{path.rstrip('/')}/epoch={epoch_id}"))
 
 
-def replay_batch_fn(land_path: str, state_path: str, schema: T.StructType, state_schema: T.StructType,
+def replay_batch_fn(run: str, schema: T.StructType, state_schema: T.StructType,
                     tick_of: Callable[[], Column], prior: DataFrame, replay: Replay, by: str,
+                    reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch,
                     quarantine: Callable[[DataFrame, int], None] | None = None):
     """The ``foreachBatch`` function that lands a batch and replays the ticks it affects.
 
-    ``by`` is the column whose first eight characters give a row's day (``ds`` or ``ts``);
-    a replay from tick ``first`` on reads only landed days from ``first``'s day on.
+    ``run`` is the folder of the stream's tables ``landed``, ``state`` and ``applied``. A batch is landed as what ``reduce``
+    makes of it, with columns ``schema``; ``by`` is the column whose first eight characters give a row's day (``ds`` or ``ts``).
+    A replay from tick ``first`` on reads only landed days from ``first``'s day on. The newest tick applied is recorded once
+    its snapshots are written, also for ticks that gave none.
     """
+    land_path, state_path = f"{run}/landed", f"{run}/state"
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         if quarantine is not None:
+            batch = batch.persist()
             quarantine(batch, epoch_id)
-        land(batch, land_path, epoch_id, by)
-        first = batch.agg(F.min(tick_of())).first()[0]
+        land(reduce(batch), land_path, epoch_id, by)
+        batch.unpersist()
+        first = landed(spark, f"{land_path}/epoch={epoch_id}", schema).agg(F.min(tick_of())).first()[0]
         if first is None:
             return
         rows = landed(spark, land_path, schema, since=first)
         ticks = rows.select(tick_of().alias("ts")).where(F.col("ts") >= F.lit(first)).distinct()
         seed = read_state(spark, state_path, state_schema).unionByName(prior.select(*state_schema.fieldNames()))
         write_snapshots(replay(rows, ticks, seed), state_path)
+        ticks.agg(F.max("ts").alias("tick")).write.mode("overwrite").parquet(f"{run}/applied/epoch={epoch_id}")
 
     return process
 
 
+def applied_ticks(spark: SparkSession, run: str) -> DataFrame:
+    """The newest tick (``tick``) that each batch of a stream has applied, by its own record; empty before the first."""
+    return read_state(spark, f"{run}/applied", APPLIED)
+
+
 def run_until_drained(stream: DataFrame, process, checkpoint: str, stop_after_batches: int | None = None,
                       output_mode: str = "append") -> StreamingQuery:
     """Run a ``foreachBatch`` stream over everything available now, then stop.
