@@ -204,7 +204,7 @@ def linucb_update(spark: SparkSession, folder: str, tick: str | None = None, sta
     return read_state(spark, path, schemas.MODEL_STATE).where(F.col("ts") == F.lit(tick))
 
 
-def _replayed(spark, folder) -> DataFrame:
+def history(spark: SparkSession, folder: str) -> DataFrame:
     """The replayed model history, checkpointed so that its plan runs once."""
     return materialize(replay.linucb_replay(table(spark, folder, "template_catalog"),
                                             table(spark, folder, "feedback"), _models(spark, folder)))
@@ -253,12 +253,12 @@ def linucb_backfill(spark: SparkSession, folder: str, start: str = EXAMPLE_BACKF
 
 def model_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far each arm's coefficients move between consecutive replayed ticks."""
-    return reports.model_drift(_replayed(spark, folder), table(spark, folder, "feedback"))
+    return reports.model_drift(history(spark, folder), table(spark, folder, "feedback"))
 
 
 def _scoring_models(spark, folder) -> DataFrame:
     fb = table(spark, folder, "feedback")
-    return reports.models_for_next_tick(_replayed(spark, folder), _models(spark, folder), fb.select("ts").distinct())
+    return reports.models_for_next_tick(history(spark, folder), _models(spark, folder), fb.select("ts").distinct())
 
 
 def click_model_backtest(spark: SparkSession, folder: str) -> DataFrame:

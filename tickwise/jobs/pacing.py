@@ -260,6 +260,20 @@ def plan_validate(spark: SparkSession, folder: str) -> DataFrame:
             .unionByName(quality.plan_validate(table(spark, folder, "pacing_plan"), "pacing_plan")))
 
 
+def plan_repair(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Both plans with missing slots, targets and caps filled in, written under ``path`` by their table names and read back.
+
+    The controllers can read the new tables in place of the old ones. Tables that exist are never overwritten.
+    """
+    path = path or run_folder(spark, "plan_repair")
+    out = []
+    for name in ("allocation_plan", "pacing_plan"):
+        quality.plan_repair(table(spark, folder, name)).write.parquet(f"{path}/{name}.parquet")
+        repaired = spark.read.schema(schemas.REPAIRED_PLAN).parquet(f"{path}/{name}.parquet")
+        out.append(repaired.select(F.lit(name).alias("plan"), "*"))
+    return out[0].unionByName(out[1])
+
+
 def consumption_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated rows, NULL counts, unplanned campaigns and backwards totals in consumption."""
     return quality.consumption_validate(table(spark, folder, "consumption"), table(spark, folder, "allocation_plan"))
@@ -274,11 +288,11 @@ def consumption_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def consumption_repair(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Delivery counts with feed gaps bridged, written as ``consumption.parquet`` under ``path`` and read back.
 
-    The controllers read that folder's table in place of the raw counts.
+    The controllers read that folder's table in place of the raw counts. A table that exists is never overwritten.
     """
     target = f"{path or run_folder(spark, 'consumption_repair')}/consumption.parquet"
     repaired = quality.consumption_repair(table(spark, folder, "consumption"))
-    repaired.write.mode("overwrite").parquet(target)
+    repaired.write.parquet(target)
     return spark.read.schema(repaired.schema).parquet(target)
 
 

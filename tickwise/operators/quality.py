@@ -82,6 +82,26 @@ def consumption_repair(consumption: DataFrame) -> DataFrame:
                     (F.col("_slot") != F.col("_tick")).alias("filled")))
 
 
+def plan_repair(plan: DataFrame) -> DataFrame:
+    """A plan with all 96 slots of every campaign-day, so that no planned campaign drops out of pacing.
+
+    A slot without a target (no row, or only NULLs) repeats the day's latest earlier one, 0 before the first, and is
+    marked ``filled``; a day without any target keeps NULLs. The cap is the day's largest. Of differing copies of a slot the largest
+    target is kept; targets above the cap or below an earlier one stay.
+    """
+    slot = (F.col("hh") * 4 + F.col("mm") / 15).cast("int")
+    slots = plan.groupBy("job_id", "ds", slot.alias("slot")).agg(F.max("target_num").alias("target"), F.max("num").alias("num"))
+    # At most 96 entries a day, as every slot counts once by now.
+    known = F.map_from_entries(F.collect_list(F.struct("slot", "target")))
+    days = slots.groupBy("job_id", "ds").agg(F.max("num").alias("num"), F.max("target").alias("_any"), known.alias("_known"))
+    rows = days.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(95)))).withColumn("_target", F.col("_known")[F.col("slot")])
+    earlier = Window.partitionBy("job_id", "ds").orderBy("slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = F.last("_target", ignorenulls=True).over(earlier)
+    return rows.select(
+        "job_id", F.when(F.col("_any").isNotNull(), F.coalesce(latest, F.lit(0))).cast("bigint").alias("target_num"), "num", "ds",
+        F.floor(F.col("slot") / 4).cast("int").alias("hh"), (F.col("slot") % 4 * 15).cast("int").alias("mm"), F.col("_target").isNull().alias("filled"))
+
+
 def feedback_ingest(feedback: DataFrame) -> DataFrame:
     """Every feedback row with its parsed feature numbers and a ``valid`` flag.
 

@@ -15,6 +15,7 @@ def _struct(*fields):
 
 
 PLAN = _struct(("job_id", _L), ("target_num", _L), ("num", _L), ("ds", _S), ("hh", _I), ("mm", _I))
+REPAIRED_PLAN = T.StructType([*PLAN.fields, T.StructField("filled", T.BooleanType())])
 SEGMENT_CONFIG = _struct(("config", _S))
 CONSUMPTION = _struct(
     ("job_id", _L), ("iscons", _L), ("consumed_uv_num", _L), ("ds", _S), ("hh", _I), ("mm", _I)
