@@ -212,6 +212,8 @@ def made_up_page(texts: list[str], others: list[str], rng: random.Random) -> tup
             out.append((Block((*path, *inner), text, linked), 0))
         return out
 
+    # Articles hold short lines too, and the same ones again and again.
+    texts = [" ".join(t.split()[:rng.randint(1, 3)]) if rng.random() < 0.15 else t for t in texts for _ in range(rng.choice([1] * 19 + [8]))]
     name = names(ARTICLE, 0.8)
     around = (*frame, *(("div", *name) if not name or name[0][0] == "." else name))
     body = [(Block((*around, "h1" if i == 0 and rng.random() < 0.8 else rng.choice(["p"] * 8 + ["h2", "li", "blockquote"])), text, 0), 1) for i, text in enumerate(texts)]
