@@ -179,6 +179,20 @@ def test_nearest_vectors_reach_the_exact_ones(spark):
     assert hits >= 0.99 * 45 * 5 and all(r.query_id < 900 and r.vec_id < 900 for r in found)
 
 
+def test_nearest_vectors_with_repeats_ties_and_no_rows(spark):
+    # Forty copies of one vector in repeated rows, and others that are farther away the larger their id.
+    rows = [(i, [1.0, 1.0, 0.0]) for i in range(40)] * 2 + [(i, [1.0, 0.0, float(-i)]) for i in range(40, 60)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_vectors(vectors.where("vec_id in (0, 30, 50)"), vectors, k=3, reach=1.0, vector_rows=10, query_rows=2)
+    got = sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in found.collect())
+    assert got == [(0, 1, 1, 2.0), (0, 2, 2, 2.0), (0, 3, 3, 2.0), (30, 1, 0, 2.0), (30, 2, 1, 2.0), (30, 3, 2, 2.0),
+                   (50, 1, 59, 2951.0), (50, 2, 58, 2901.0), (50, 3, 57, 2851.0)]
+    nothing = neighbours.nearest_vectors(vectors, vectors.where("false"))
+    assert nothing.count() == 0 and nothing.columns == found.columns
+    assert neighbours.nearest_vectors(vectors.where("false"), vectors).count() == 0
+    assert neighbours.nearest_vectors(vectors.where("vec_id = 1"), vectors.where("vec_id = 1")).count() == 0
+
+
 def labelled(spark, flag, bad):
     """Made-up texts, of which every fourth is spoilt and labelled so."""
     rows = [(i, bad(i) if i % 4 == 0 else words(40, i), int(i % 4 == 0)) for i in range(400)]
