@@ -277,6 +277,16 @@ def ucb_arm_selection_policy(spark: SparkSession, folder: str, alpha: float = 1.
         table(spark, folder, "feedback"), _scoring_models(spark, folder), alpha))
 
 
+def policy_intervals(spark: SparkSession, folder: str, alpha: float = 1.0) -> DataFrame:
+    """Per day, the range in which the greedy-UCB choice's click rate lies, and how surely it beats the logged one.
+
+    The batches of a day are taken together, since a single one matches the policy too rarely.
+    """
+    scored = scoring.scored_impressions(table(spark, folder, "feedback"), _scoring_models(spark, folder), alpha)
+    days = scoring.policy_intervals(scored.withColumn("ts", F.substring("ts", 1, 8)))
+    return days.withColumnRenamed("ts", "day")
+
+
 def embed_models(models: DataFrame, d_from: int = 3, d_to: int = HIGH_DIM) -> DataFrame:
     """Lift d_from-dimensional models into d_to dimensions: A and A^-1 block-diagonal with
     the identity, b and theta padded with zeros (no information on the extra terms)."""

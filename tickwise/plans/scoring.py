@@ -98,6 +98,15 @@ def scored_impressions(feedback: DataFrame, scoring_models: DataFrame, alpha: fl
     return scored.withColumn("logged_rank", F.col("logged_rank").cast("bigint"))
 
 
+def policy_counts(scored: DataFrame) -> DataFrame:
+    """Per batch and logged template: impressions ``n``, clicks ``c``, and how many of either the policy would also have chosen (``m``, ``mc``)."""
+    clicked = F.col("is_clicked") == 1
+    match = F.coalesce(F.col("best_arm") == F.col("template_id"), F.lit(False))
+    return scored.groupBy("ts", "template_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(clicked).alias("c"),
+        F.count_if(match).alias("m"), F.count_if(match & clicked).alias("mc"))
+
+
 def ucb_policy_value(scored: DataFrame) -> DataFrame:
     """Offline evaluation of the greedy-UCB policy per batch, from ``scored_impressions``.
 
@@ -106,11 +115,7 @@ def ucb_policy_value(scored: DataFrame) -> DataFrame:
     weights are normalised (self-normalised inverse propensity scoring). ``effective`` is the number of
     equally weighted matches that would be as informative.
     """
-    clicked = F.col("is_clicked") == 1
-    match = F.coalesce(F.col("best_arm") == F.col("template_id"), F.lit(False))
-    arms = scored.groupBy("ts", "template_id").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(clicked).alias("c"),
-        F.count_if(match).alias("m"), F.count_if(match & clicked).alias("mc"))
+    arms = policy_counts(scored)
     weight = 1 / F.col("n")
     out = arms.groupBy("ts").agg(
         F.sum("n").alias("impressions"), F.sum("c").alias("clicks"), F.sum("m").alias("matched"),
@@ -119,3 +124,48 @@ def ucb_policy_value(scored: DataFrame) -> DataFrame:
     return out.select("ts", "impressions", "clicks", "matched", "matched_clicks",
                       (F.col("clicks") / F.col("impressions")).alias("logged_ctr"),
                       F.try_divide("wc", "w").alias("policy_ctr"), F.try_divide(F.col("w") * F.col("w"), F.col("ww")).alias("effective"))
+
+
+INTERVALS = "ts string, matched long, policy_ctr double, low double, high double, logged_ctr double, better double"
+
+
+def _resampled(draws: int, level: float, seed: int):
+    def run(key, arms: pd.DataFrame) -> pd.DataFrame:
+        n, c, m, mc = (arms.sort_values("template_id", na_position="first")[x].to_numpy("int64") for x in ("n", "c", "m", "mc"))
+        kinds = np.stack([mc, m - mc, c - mc, n - m - c + mc])
+        sample = np.random.default_rng([seed, int(key[0])]).poisson(kinds, (draws, *kinds.shape))
+
+        def rates(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Click rate of the policy and of the logged choices."""
+            shown = counts.sum(axis=1)
+            weight = 1 / np.maximum(shown, 1)
+            with np.errstate(invalid="ignore", divide="ignore"):
+                policy = (counts[:, 0] * weight).sum(axis=1) / ((counts[:, 0] + counts[:, 1]) * weight).sum(axis=1)
+                return policy, (counts[:, 0] + counts[:, 2]).sum(axis=1) / shown.sum(axis=1)
+
+        (policy,), (logged,) = rates(kinds[None])
+        drawn, drawn_logged = rates(sample)
+        known = ~np.isnan(drawn)
+        low = high = better = None
+        if known.any():
+            low, high = np.quantile(drawn[known], [(1 - level) / 2, (1 + level) / 2])
+            better = (drawn[known] > drawn_logged[known]).mean()
+        return pd.DataFrame({"ts": key[0], "matched": m.sum(), "policy_ctr": [policy], "low": [low], "high": [high], "logged_ctr": [logged], "better": [better]})
+
+    return run
+
+
+def policy_intervals(scored: DataFrame, draws: int = 1000, level: float = 0.95, seed: int = 7) -> DataFrame:
+    """How sure the estimated click rate of the greedy-UCB policy is, per batch, from ``scored_impressions``.
+
+    The interval ``low`` to ``high`` holds the share ``level`` of ``draws`` bootstrap estimates; ``better`` is the share in
+    which the policy beats the logged choices. In a bootstrap with Poisson weights, the weights of ``n`` equal
+    impressions add up to one Poisson number of mean ``n``. So it is drawn from the counts per batch and template, at a
+    cost that doesn't depend on the number of impressions. Templates that the policy never matched
+    count together. Without a match, the policy's columns are NULL; with few ``matched`` impressions the
+    interval is too narrow, as a bootstrap can't show what never happened. Equal input gives equal intervals.
+    """
+    named = F.when(F.col("m") > 0, F.col("template_id"))
+    counts = policy_counts(scored).groupBy("ts", named.alias("template_id")).agg(*[F.sum(x).alias(x) for x in ("n", "c", "m", "mc")])
+    return counts.groupBy("ts").applyInPandas(_resampled(draws, level, seed), INTERVALS).select(
+        "ts", "matched", *[F.nanvl(x, F.lit(None)).alias(x) for x in ("policy_ctr", "low", "high", "logged_ctr", "better")])
