@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickwise.llm import decontamination, licences, neighbours, packing, quality, secret_scan, stages, token_files, tool_calls, toxicity
 from tickwise.llm.jaccard_join import connected, similar_documents
 from tickwise.llm.jobs import vocabulary
+from tickwise.llm.tokens import WordEncoder
 
 DOCS = "doc_id long, text string, spans string, base int, score double, set_id int, fragment int, n int"
 
@@ -375,3 +376,11 @@ def test_empty_tables(spark):
     assert secret_scan.find_secrets(none).count() == 0
     assert quality.score_quality(quality.measure_quality(none), quality.fit_quality(quality.measure_quality(none).withColumn("label", F.lit(1)))).count() == 0
     assert neighbours.nearest_vectors(*[spark.createDataFrame([], "vec_id long, embedding array<float>")] * 2).count() == 0
+
+
+def test_word_memory_is_bounded_and_keeps_repeated_words():
+    encode = WordEncoder(vocabulary("byte_bpe_50k.json"), max_words=50)
+    for i in range(12):
+        text = "a common word " + " ".join(f"rare{i}x{j}" for j in range(20))
+        assert encode.encode([text]) == [np.array(encode.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()]
+        assert len(encode.known) <= 50 and "common" in encode.known

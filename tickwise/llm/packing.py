@@ -16,6 +16,7 @@ PIECES = (
     "doc_id long, doc_tokens long, start long, length long, sequence_id long, offset long, "
     "window long, step_id long, ids binary"
 )
+ROWS = 2_000  # pieces in one batch of output
 _FIELDS = ["doc", "start", "length", "sequence", "offset", "window"]
 
 
@@ -98,7 +99,7 @@ def pack_documents(
         sequences, steps = first, first
         open_steps: dict[int, tuple[int, int]] = {}  # per window, the step being filled and its room
 
-        def emit(doc_ids: list, tokens: list[bytes]) -> pa.RecordBatch:
+        def emit(doc_ids: list, tokens: list[bytes]) -> Iterator[pa.RecordBatch]:
             nonlocal sequences, steps
             pieces = plan_pieces([len(t) // 4 for t in tokens], windows)
             step_of: dict[int, int] = {}
@@ -108,23 +109,25 @@ def pack_documents(
                     if not room:
                         step, room, steps = steps, max(1, step_tokens // window), steps + 1
                     step_of[sequence], open_steps[window] = step, (step, room - 1)
-            rows = dict(zip(_FIELDS, zip(*pieces)))
-            out = pa.RecordBatch.from_arrays(
-                [
-                    pa.array([doc_ids[d] for d in rows["doc"]], pa.int64()),
-                    pa.array([len(tokens[d]) // 4 for d in rows["doc"]], pa.int64()),
-                    pa.array(rows["start"], pa.int64()),
-                    pa.array(rows["length"], pa.int64()),
-                    pa.array([sequences + s for s in rows["sequence"]], pa.int64()),
-                    pa.array(rows["offset"], pa.int64()),
-                    pa.array(rows["window"], pa.int64()),
-                    pa.array([step_of[s] for s in rows["sequence"]], pa.int64()),
-                    pa.array([tokens[d][4 * s:4 * (s + n)] for d, s, n, *_ in pieces], pa.binary()),
-                ],
-                names=["doc_id", "doc_tokens", "start", "length", "sequence_id", "offset", "window", "step_id", "ids"],
-            )
+            # A few pieces at a time, so that a pool's ids are never copied as a whole.
+            for begin in range(0, len(pieces), ROWS):
+                some = pieces[begin:begin + ROWS]
+                rows = dict(zip(_FIELDS, zip(*some)))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([doc_ids[d] for d in rows["doc"]], pa.int64()),
+                        pa.array([len(tokens[d]) // 4 for d in rows["doc"]], pa.int64()),
+                        pa.array(rows["start"], pa.int64()),
+                        pa.array(rows["length"], pa.int64()),
+                        pa.array([sequences + s for s in rows["sequence"]], pa.int64()),
+                        pa.array(rows["offset"], pa.int64()),
+                        pa.array(rows["window"], pa.int64()),
+                        pa.array([step_of[s] for s in rows["sequence"]], pa.int64()),
+                        pa.array([tokens[d][4 * s:4 * (s + n)] for d, s, n, *_ in some], pa.binary()),
+                    ],
+                    names=["doc_id", "doc_tokens", "start", "length", "sequence_id", "offset", "window", "step_id", "ids"],
+                )
             sequences += len(step_of)
-            return out
 
         doc_ids, tokens, held = [], [], 0
         for part in text_slices(batches):
@@ -133,9 +136,9 @@ def pack_documents(
             tokens += new
             held += sum(map(len, new)) // 4
             if held >= pool_tokens:
-                yield emit(doc_ids, tokens)
+                yield from emit(doc_ids, tokens)
                 doc_ids, tokens, held = [], [], 0
         if tokens:
-            yield emit(doc_ids, tokens)
+            yield from emit(doc_ids, tokens)
 
     return docs.select("doc_id", "text").mapInArrow(pack, PIECES)

@@ -16,8 +16,8 @@ class WordEncoder:
     The supported vocabularies (byte-level BPE and word-end BPE) never merge across a space
     that is followed by a visible character. Texts are therefore cut at those spaces, and the
     ids of each distinct piece are remembered: real text repeats its words, so most pieces
-    cost one dictionary lookup. The memory is emptied once it holds ``max_words`` pieces,
-    which changes speed only.
+    cost one dictionary lookup. Most distinct pieces occur only once, though: when the memory would
+    exceed ``max_words`` pieces, it keeps only those that came again. This changes speed only.
 
     A control string of the vocabulary inside a text, such as ``<|endoftext|>``, gives its control id, as in a plain call of
     the tokenizer. With ``control_as_text`` it gives ordinary ids, so that no text can end a document early.
@@ -27,7 +27,7 @@ class WordEncoder:
     LOOSE = re.compile(r" (?:\s|\Z)")
     CUT = re.compile(r" (?=\S)")
 
-    def __init__(self, path: str, control_as_text: bool = False, max_words: int = 1_200_000):
+    def __init__(self, path: str, control_as_text: bool = False, max_words: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -37,6 +37,7 @@ class WordEncoder:
         self.control = re.compile("|".join(map(re.escape, control)) or r"(?!)")
         self.max_words = max_words
         self.known: dict[str, bytes] = {}
+        self.repeated: set[str] = set()  # those of the known pieces that came again
         #: Ids that hold a space. Where words keep theirs, such an id tells where the next word begins.
         self.spaced = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.spaced[[i for token, i in self.tokenizer.get_vocab().items() if "\u0120" in token]] = True
@@ -51,7 +52,8 @@ class WordEncoder:
         spaced = [f" {w}" for w in words]
         if not words or not self.keeps_spaces:
             return self._ids(spaced)
-        joined = self._ids(["".join(spaced)])[0]
+        # A run of words at a time: the tokenizer needs far more memory for a text than the text itself.
+        joined = b"".join(self._ids(["".join(spaced[i:i + 1000])])[0] for i in range(0, len(spaced), 1000))
         begins = np.flatnonzero(self.spaced[np.frombuffer(joined, "<u4")])
         edges = [*(4 * begins).tolist(), len(joined)]
         return [joined[a:b] for a, b in pairwise(edges)]
@@ -65,10 +67,14 @@ class WordEncoder:
         return found
 
     def _by_words(self, texts: list[str | None]) -> list[bytes]:
-        if len(self.known) > self.max_words:
-            self.known.clear()
         words = [(self.CUT.split(t) if self.LOOSE.search(t) else t.split(" ")) if t else [""] for t in texts]
-        new = set(chain.from_iterable(islice(w, 1, None) for w in words)).difference(self.known)
+        distinct = set(chain.from_iterable(islice(w, 1, None) for w in words))
+        new = distinct.difference(self.known)
+        self.repeated |= distinct - new
+        if len(self.known) + len(new) > self.max_words:
+            self.known = {w: self.known[w] for w in self.repeated}
+            self.repeated = set()
+            new = distinct.difference(self.known)
         loose = [w for w in new if " " in w]
         self.known.update(zip(loose, self._ids([f" {w}" for w in loose])))
         close = list(new.difference(loose))
