@@ -280,3 +280,15 @@ def test_pacing_update_agrees_with_the_two_controllers(spark):
         on=["job_id", "iscons"], how="outer")
     assert len(got) == len(want) > 0
     _compare(got, want, ["job_id", "iscons"], ["theta", "epsilon", "bwk_dual", "p_t", "d_t", "pid_dual"])
+
+
+def test_feedback_is_spread_by_impression_before_it_is_sorted(spark):
+    rows = [(1, "a:b", "1,2", 0, "2024-03-05 07:00:00", "20240305080000"), (1, "a:b", "1,2", 1, "2024-03-05 07:00:00", "20240305070000"),
+            (2, None, None, None, "2024-03-05 07:00:00", "20240305070000")]
+    feedback = spark.createDataFrame(rows, "impression_id long, template_id string, feature string, is_clicked long, event_time string, ts string")
+    found = quality.feedback_dedup(feedback)
+    assert sorted((r.impression_id, r.is_clicked, r.first_ts, r.copies) for r in found.collect()) == [
+        (1, 1, "20240305070000", 2), (2, None, "20240305070000", 1)]
+    # The plan is printed from the result down to the input: no sort may come below the shuffle.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") and "Sort" not in plan[plan.rindex("Exchange hashpartitioning"):]

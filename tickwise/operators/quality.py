@@ -119,11 +119,12 @@ def feedback_ingest(feedback: DataFrame) -> DataFrame:
 def feedback_dedup(feedback: DataFrame) -> DataFrame:
     """One row per impression, taken from its earliest batch, with the number of copies.
 
-    ``min`` over a struct led by ``ts`` picks the earliest copy in a single partial
-    aggregate; impression ids are nearly unique, so the shuffle is balanced.
+    ``min`` over a struct led by ``ts`` picks the earliest copy, which takes a sort by id. Rows are shuffled
+    before it: impression ids are nearly unique, so combining copies earlier would save no rows, but sort every input
+    split as a whole in one task.
     """
     first = F.min(F.struct("ts", "template_id", "feature", "is_clicked", "event_time"))
-    return feedback.groupBy("impression_id").agg(first.alias("_f"), F.count(F.lit(1)).alias("copies")).select(
+    return feedback.repartition("impression_id").groupBy("impression_id").agg(first.alias("_f"), F.count(F.lit(1)).alias("copies")).select(
         "impression_id", "_f.template_id", "_f.feature", "_f.is_clicked", "_f.event_time",
         F.col("_f.ts").alias("first_ts"), "copies")
 
