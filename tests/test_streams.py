@@ -3,11 +3,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tickwise import schemas
 from tickwise.functions import clock
 from tickwise.operators import quality, ridge
 from tickwise.plans import replay, reports
 from tickwise.jobs import streams
 from tickwise.sources.tables import read_table
+from tickwise.streaming.replaying import replay_batch_fn
 from tests.conftest import data_folder
 from tests.test_replay import _compare
 
@@ -117,3 +119,19 @@ def test_late_slots_correct_an_alert(spark, scratch):
     cols = ["job_id", "iscons", "pacing_day", "first_exhausted"]
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(
         map(tuple, want.where("first_exhausted is not null").select(*cols).collect()))
+
+
+def test_a_replay_gets_its_ticks_without_reading_the_landed_rows_again(spark, scratch):
+    seen = []
+
+    def watch(rows, ticks, seed):
+        seen.append((sorted(r.ts for r in ticks.collect()), ticks.inputFiles()))
+        return seed
+
+    rows = [(1, 1, 5, "20240305", 7, 15), (2, 1, 6, "20240305", 7, 15), (1, 1, 9, "20240305", 7, 30)]
+    batch = spark.createDataFrame(rows, "job_id long, iscons int, consumed_uv_num long, ds string, hh int, mm int")
+    batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in schemas.CONSUMPTION.fields])
+    process = replay_batch_fn(f"{scratch}/run", schemas.CONSUMPTION, schemas.BWK_STATE, clock.slot_tick,
+                              spark.createDataFrame([], schemas.BWK_STATE), watch, by="ds")
+    process(batch, 0)
+    assert seen == [(["20240305071500", "20240305073000"], [])]

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tickwise.session import materialize
 from tickwise.sources.snapshots import read_state, write_snapshots
 
 APPLIED = T.StructType([T.StructField("tick", T.StringType())])
@@ -72,7 +73,9 @@ def replay_batch_fn(run: str, schema: T.StructType, state_schema: T.StructType,
         if first is None:
             return
         rows = landed(spark, land_path, schema, since=first)
-        ticks = rows.select(tick_of().alias("ts")).where(F.col("ts") >= F.lit(first)).distinct()
+        # Kept as a table of its own: a replay asks for its ticks many times over, with clock conversions that would
+        # otherwise run on every landed row.
+        ticks = materialize(rows.select(tick_of().alias("ts")).where(F.col("ts") >= F.lit(first)).distinct())
         seed = read_state(spark, state_path, state_schema).unionByName(prior.select(*state_schema.fieldNames()))
         write_snapshots(replay(rows, ticks, seed), state_path)
         ticks.agg(F.max("ts").alias("tick")).write.mode("overwrite").parquet(f"{run}/applied/epoch={epoch_id}")
