@@ -378,6 +378,21 @@ def test_empty_tables(spark):
     assert neighbours.nearest_vectors(*[spark.createDataFrame([], "vec_id long, embedding array<float>")] * 2).count() == 0
 
 
+def test_word_end_ids_equal_the_tokenizer_and_repeat_letter_runs():
+    # Texts made up for the test: signs, case, accents as separate marks, apostrophes and unusual white space, in any order.
+    parts = [*"aHzT.,'\u2019! \n\t\v\x85\u30000-|<>\u0331\u0301\u0338", *"\u00e9\u00c9\u00d7\u00f7\u0419\u0130\u03a3\uac00\u00b2", "'s", "'VE", "don't", "the ", "<|endoftext|>"]
+    draw = np.random.default_rng(3)
+    texts = [None, "", " ", *("".join(draw.choice(parts, n)) for n in draw.integers(1, 15, 3000))]
+    for plain in (False, True):
+        encode = WordEncoder(vocabulary("word_bpe_49k.json"), plain, max_words=500)
+        whole = encode.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+        assert encode.encode(texts) == [np.array(e.ids, "<u4").tobytes() for e in whole]
+    encode.encode(["Word, (other) words."])
+    known = set(encode.known)
+    encode.encode(["(word) other, words, Word."])
+    assert set(encode.known) - known == {"word"}
+
+
 def test_word_memory_is_bounded_and_keeps_repeated_words():
     encode = WordEncoder(vocabulary("byte_bpe_50k.json"), max_words=50)
     for i in range(12):

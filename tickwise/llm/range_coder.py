@@ -30,10 +30,11 @@ class Mixture:
     def __init__(self, vocabulary: int, lanes: int):
         self.counts = np.ones(vocabulary, np.int64)
         self.edges = np.arange(vocabulary + 1, dtype=np.uint64)
+        self.near: np.ndarray | None = None  # the id at every 128th value of order 0, once it is asked for
         self.fresh: list[np.ndarray] = []
         self.step, self.next_sum = 0, 1
-        self.after1, self.trust1 = np.full(vocabulary, -1, np.int32), np.zeros(vocabulary, np.int8)
-        self.after2, self.trust2 = np.full(SLOTS, -1, np.int32), np.zeros(SLOTS, np.int8)
+        # What followed each context: 4 * id + how far to trust it, from 0 to 3.
+        self.after1, self.after2 = np.full(vocabulary, -4, np.int32), np.full(SLOTS, -4, np.int32)
         self.outcomes = np.tile(np.array([1.0, 1.0, 6.0]), (16, 1))
         self.one, self.two = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
 
@@ -41,26 +42,38 @@ class Mixture:
         """Predictions for the next id of the first ``n`` lanes, and the mixture's shares for them."""
         self.c1 = self.one[:n]
         self.c2 = (self.two[:n] * 40_503 + self.c1 * 2_654_435_761 >> 5) & (SLOTS - 1)
-        self.p1, self.p2 = self.after1[self.c1], self.after2[self.c2]
-        self.t1, self.t2 = self.trust1[self.c1], self.trust2[self.c2]
-        self.state = self.t2 * 4 + self.t1
+        self.f1, self.f2 = self.after1.take(self.c1), self.after2.take(self.c2)
+        self.p1, self.p2 = self.f1 >> 2, self.f2 >> 2
+        self.state = (self.f2 & 3) * 4 + (self.f1 & 3)
         share = self.outcomes / self.outcomes.sum(axis=1, keepdims=True)
         first = (share[:, 0] * (ONE * 31 // 32)).astype(np.uint64) + U(1)
         both = first + (share[:, 1] * (ONE * 31 // 32)).astype(np.uint64) + U(1)
-        self.first, self.both = first[self.state], both[self.state]
-        self.rest = U(ONE) - self.both
+        self.first, self.both = first.take(self.state), both.take(self.state)
         self.total = self.edges[-1]
 
+    def interval(self, ids: np.ndarray, both: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where order 0 places ``ids`` in what the context predictions, up to ``both``, leave of the mixture."""
+        rest = U(ONE) - both
+        return both + rest * self.edges.take(ids) // self.total, both + rest * self.edges.take(ids + 1) // self.total
+
+    def holders(self, values: np.ndarray) -> np.ndarray:
+        """The ids whose part of order 0 holds ``values``."""
+        if self.near is None:
+            self.near = np.cumsum(np.bincount((self.edges[1:] + U(127) >> U(7)).astype(np.int64)))
+        at = (values >> U(7)).astype(np.int64)
+        ids = self.near.take(at)
+        unsure = np.flatnonzero(ids != self.near.take(at + 1))
+        ids[unsure] = np.searchsorted(self.edges, values[unsure], side="right") - 1
+        return ids
+
     def learn(self, ids: np.ndarray, outcome: np.ndarray) -> None:
         n = len(ids)
         self.outcomes += np.bincount(self.state * 3 + outcome, minlength=48).reshape(16, 3)
-        for after, trust, at, old, was in (
-            (self.after1, self.trust1, self.c1, self.p1, self.t1),
-            (self.after2, self.trust2, self.c2, self.p2, self.t2),
-        ):
-            hit = old == ids
-            after[at] = np.where(hit | (was > 1), old, ids)
-            trust[at] = np.where(hit, np.minimum(was + 1, 3), np.maximum(was - 1, 1))
+        anew = (ids * 4 + 1).astype(np.int32)
+        for after, at, old in ((self.after1, self.c1, self.f1), (self.after2, self.c2, self.f2)):
+            trust = old & 3
+            missed = np.where(trust > 1, old - 1, anew)
+            after[at] = np.where(old - trust == anew - 1, old + (trust < 3), missed)
         self.two[:n], self.one[:n] = self.c1.copy(), ids
         self.fresh.append(ids)
         self.step += 1
@@ -69,6 +82,7 @@ class Mixture:
             while self.counts.sum() > MOST:
                 self.counts = (self.counts + 1) // 2
             self.edges[1:] = np.cumsum(self.counts)
+            self.near = None
             self.fresh, self.next_sum = [], self.step + min(self.step, 32)
 
 
@@ -96,10 +110,9 @@ def encode_ids(ids: np.ndarray, vocabulary: int) -> bytes:
         now = runs[step, :live]
         model.predict(live)
         outcome = np.where(now == model.p2, 0, np.where(now == model.p1, 1, 2))
-        begin = model.both + model.rest * model.edges[now] // model.total
-        end = model.both + model.rest * model.edges[now + 1] // model.total
-        begin = np.where(outcome == 2, begin, np.where(outcome == 1, model.first, U(0)))
-        end = np.where(outcome == 2, end, np.where(outcome == 1, model.both, model.first))
+        begin, end = np.where(outcome == 0, U(0), model.first), np.where(outcome == 0, model.first, model.both)
+        rare = np.flatnonzero(outcome == 2)
+        begin[rare], end[rare] = model.interval(now[rare], model.both[rare])
         unit = width[:live] // U(ONE)
         low[:live] += begin * unit
         width[:live] = (end - begin) * unit
@@ -155,13 +168,13 @@ def decode_ids(data: bytes, n: int, vocabulary: int) -> np.ndarray:
         unit = width[:live] // U(ONE)
         value = np.minimum((code[:live] - low[:live]) // unit, U(ONE - 1))
         outcome = np.where(value < model.first, 0, np.where(value < model.both, 1, 2))
-        inner = np.where(outcome == 2, value - model.both, U(0))
-        now = np.searchsorted(model.edges, ((inner + U(1)) * model.total - U(1)) // model.rest, side="right") - 1
-        begin = model.both + model.rest * model.edges[now] // model.total
-        end = model.both + model.rest * model.edges[now + 1] // model.total
-        now = np.where(outcome == 2, now, np.where(outcome == 1, model.p1, model.p2))
-        begin = np.where(outcome == 2, begin, np.where(outcome == 1, model.first, U(0)))
-        end = np.where(outcome == 2, end, np.where(outcome == 1, model.both, model.first))
+        now = np.where(outcome == 0, model.p2, model.p1).astype(np.int64)
+        begin, end = np.where(outcome == 0, U(0), model.first), np.where(outcome == 0, model.first, model.both)
+        rare = np.flatnonzero(outcome == 2)
+        both = model.both[rare]
+        inner = ((value[rare] - both + U(1)) * model.total - U(1)) // (U(ONE) - both)
+        now[rare] = model.holders(inner)
+        begin[rare], end[rare] = model.interval(now[rare], both)
         low[:live] += begin * unit
         width[:live] = (end - begin) * unit
         at = np.arange(live)

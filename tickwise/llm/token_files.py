@@ -70,7 +70,7 @@ def write_token_files(
                 names=["part", "block", "n_ids", "data"],
             )
 
-        for piece in text_slices(batches):
+        for piece in text_slices(batches, limit=4_000_000):
             for doc, ids in zip(piece.column("doc_id").to_pylist(), encode(piece.column("text").to_pylist())):
                 doc_ids.append(doc)
                 tokens.append(ids + end)

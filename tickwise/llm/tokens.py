@@ -5,9 +5,42 @@ from __future__ import annotations
 import os
 import re
 import struct
+from codecs import charmap_decode
 from itertools import chain, islice, pairwise
 
 import numpy as np
+import pyarrow as pa
+
+OTHER, LETTER, SIGN, BLANK = range(4)
+#: What each byte of a text is. Digits count as signs. An apostrophe can belong to letters (``'s``) or to signs, so it is neither.
+KINDS = np.full(256, OTHER, np.uint8)
+KINDS[33:127] = SIGN
+KINDS[[*range(65, 91), *range(97, 123)]] = LETTER
+KINDS[ord("'")] = OTHER
+KINDS[[9, 10, 13, 32]] = BLANK
+
+
+def letter_runs(data: np.ndarray, begins: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Cut UTF-8 texts into runs of letters and what lies between them, without white space.
+
+    ``data`` holds the bytes of all texts and ``begins`` where each begins. Returns the pieces and each text's first one.
+    Known letters are those of ASCII, Latin-1 and Cyrillic; next to other characters a text is cut at white space only.
+    """
+    kinds = KINDS[data]
+    double = (data == 0xD0) | (data == 0xD1)
+    double[:-1] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)  # without the signs for times and divided by
+    kinds[double] = LETTER
+    kinds[1:][double[:-1]] = LETTER
+    cut = np.zeros(len(data) + 1, bool)
+    cut[begins] = True
+    cut[1:-1] |= (kinds[:-1] == BLANK) | (kinds[:-1] + kinds[1:] == LETTER + SIGN) & (kinds[:-1] != OTHER) & (kinds[1:] != OTHER)
+    kept = kinds != BLANK
+    at = np.flatnonzero(cut[:-1] & kept)
+    edges = np.zeros(len(at) + 1, np.int64)
+    if len(at):
+        np.cumsum(np.add.reduceat(kept, at, dtype=np.int64), out=edges[1:])
+    pieces = pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(edges), pa.py_buffer(data[kept]))
+    return pieces, np.searchsorted(at, begins)
 
 
 class WordEncoder:
@@ -19,6 +52,9 @@ class WordEncoder:
     cost one dictionary lookup. Most distinct pieces occur only once, though: when the memory would
     exceed ``max_words`` pieces, it keeps only those that came again. This changes speed only.
 
+    Word-end BPE also drops white space and case and never merges letters with signs. There the pieces are runs of
+    letters and of signs, which repeat more often, and runs of letters skip the tokenizer's normalising and splitting.
+
     A control string of the vocabulary inside a text, such as ``<|endoftext|>``, gives its control id, as in a plain call of
     the tokenizer. With ``control_as_text`` it gives ordinary ids, so that no text can end a document early.
     """
@@ -26,6 +62,8 @@ class WordEncoder:
     #: A space that a plain split would handle wrongly: white space or the end of the text follows.
     LOOSE = re.compile(r" (?:\s|\Z)")
     CUT = re.compile(r" (?=\S)")
+    #: Letters that a word-end vocabulary keeps together and changes in nothing but case.
+    LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿЀ-ѿ]+")
 
     def __init__(self, path: str, control_as_text: bool = False, max_words: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -42,6 +80,18 @@ class WordEncoder:
         self.spaced = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.spaced[[i for token, i in self.tokenizer.get_vocab().items() if "\u0120" in token]] = True
         self.keeps_spaces = bool(self.spaced[self.tokenizer.encode(" a", add_special_tokens=False).ids[0]])
+        if not self.keeps_spaces:
+            from tokenizers.pre_tokenizers import ByteLevel
+
+            spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+            spelling = {b: chr(b) for b in range(256)}
+            for c in filter(self.LETTERS.match, map(chr, range(0xC0, 0x480))):
+                spelling.update(zip(c.encode(), spell(c)[0][0], strict=True))
+            self.spelling = "".join(spelling.values())  # how the vocabulary writes each byte of a letter
+            self.merges = Tokenizer.from_file(path)
+            self.merges.normalizer = self.merges.pre_tokenizer = None
+            self.ending = np.zeros(len(self.spaced), bool)
+            self.ending[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
@@ -61,20 +111,53 @@ class WordEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null text counts as empty."""
         whole = [i for i, t in enumerate(texts) if t and self.control.search(t)]
-        found = self._by_words([None if i in whole else t for i, t in enumerate(texts)] if whole else texts)
+        by_pieces = self._by_words if self.keeps_spaces else self._by_runs
+        found = by_pieces([None if i in whole else t for i, t in enumerate(texts)] if whole else texts)
         for i in whole:
             found[i] = self._ids([texts[i]])[0]
         return found
 
-    def _by_words(self, texts: list[str | None]) -> list[bytes]:
-        words = [(self.CUT.split(t) if self.LOOSE.search(t) else t.split(" ")) if t else [""] for t in texts]
-        distinct = set(chain.from_iterable(islice(w, 1, None) for w in words))
+    def _new(self, distinct: set[str]) -> set[str]:
+        """The pieces not yet known. Makes room for them if the memory would grow too large."""
         new = distinct.difference(self.known)
         self.repeated |= distinct - new
         if len(self.known) + len(new) > self.max_words:
             self.known = {w: self.known[w] for w in self.repeated}
             self.repeated = set()
             new = distinct.difference(self.known)
+        return new
+
+    def _run_ids(self, runs: list[str]) -> list[bytes]:
+        """Ids of runs of letters, for a word-end vocabulary."""
+        spelled = charmap_decode("\n".join(runs).lower().encode(), "strict", self.spelling)[0].split("\n") if runs else []
+        groups = [spelled[i:i + 1000] for i in range(0, len(spelled), 1000)]
+        found = self.merges.encode_batch_fast(groups, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(list(chain.from_iterable(e.ids for e in found)), "<u4")
+        joined, ends = ids.tobytes(), 4 * np.flatnonzero(self.ending[ids]) + 4
+        return [joined[a:b] for a, b in pairwise([0, *ends.tolist()])]
+
+    def _by_runs(self, texts: list[str | None]) -> list[bytes]:
+        column = pa.array([t or "" for t in texts], pa.large_string())
+        begins = np.frombuffer(column.buffers()[1], np.int64, len(texts) + 1)
+        pieces, first = letter_runs(np.frombuffer(column.buffers()[2] or b"", np.uint8, begins[-1]), begins)
+        pieces = pieces.dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = self._new(set(distinct))
+        runs = [p for p in new if self.LETTERS.fullmatch(p)]
+        self.known.update(zip(runs, self._run_ids(runs), strict=True))
+        rest = list(new.difference(runs))
+        self.known.update(zip(rest, self._ids(rest)))
+        found = [self.known[p] for p in distinct]
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int64)
+        ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(found), [None, pa.py_buffer(ends), pa.py_buffer(b"".join(found))])
+        ids = ids.take(pieces.indices)
+        edges = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1)[first].tolist()
+        joined = memoryview(ids.buffers()[2] or b"")
+        return [bytes(joined[a:b]) for a, b in pairwise(edges)]
+
+    def _by_words(self, texts: list[str | None]) -> list[bytes]:
+        words = [(self.CUT.split(t) if self.LOOSE.search(t) else t.split(" ")) if t else [""] for t in texts]
+        new = self._new(set(chain.from_iterable(islice(w, 1, None) for w in words)))
         loose = [w for w in new if " " in w]
         self.known.update(zip(loose, self._ids([f" {w}" for w in loose])))
         close = list(new.difference(loose))
