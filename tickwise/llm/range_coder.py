@@ -116,12 +116,15 @@ def encode_ids(ids: np.ndarray, vocabulary: int) -> bytes:
         unit = width[:live] // U(ONE)
         low[:live] += begin * unit
         width[:live] = (end - begin) * unit
-        at = np.arange(live)
-        while len(at := at[_settle(low, width, at)]):
+        at = _settled(low[:live], width[:live])
+        while len(at):
             owners.append(at)
-            words.append((low[at] >> TOP_SHIFT).astype(np.uint16))
-            low[at] <<= WORD
-            width[at] <<= WORD
+            a, w = low[at], width[at]
+            words.append((a >> TOP_SHIFT).astype(np.uint16))
+            a, w = a << WORD, w << WORD
+            again = _settled(a, w)
+            low[at], width[at] = a, w
+            at = at[again]
         model.learn(now, outcome)
     for _ in range(4):
         owners.append(np.arange(lanes))
@@ -135,14 +138,13 @@ def encode_ids(ids: np.ndarray, vocabulary: int) -> bytes:
 TOP_SHIFT = U(48)
 
 
-def _settle(low: np.ndarray, width: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Lanes among ``at`` that can pass on 16 bits; too narrow intervals are cut so that no carry can come."""
-    a, w = low[at], width[at]
-    same = (a ^ (a + w)) < TOP
-    narrow = ~same & (w < LOW)
-    if narrow.any():
-        width[at[narrow]] = (~a[narrow] + U(1)) & (LOW - U(1))
-    return same | narrow
+def _settled(low: np.ndarray, width: np.ndarray) -> np.ndarray:
+    """Where intervals can pass on 16 bits; too narrow ones are cut, in ``width`` itself, so that no carry can come."""
+    same = (low ^ (low + width)) < TOP
+    narrow = np.flatnonzero(~same & (width < LOW))
+    width[narrow] = (~low[narrow] + U(1)) & (LOW - U(1))
+    same[narrow] = True
+    return np.flatnonzero(same)
 
 
 def decode_ids(data: bytes, n: int, vocabulary: int) -> np.ndarray:
@@ -177,12 +179,15 @@ def decode_ids(data: bytes, n: int, vocabulary: int) -> np.ndarray:
         begin[rare], end[rare] = model.interval(now[rare], both)
         low[:live] += begin * unit
         width[:live] = (end - begin) * unit
-        at = np.arange(live)
-        while len(at := at[_settle(low, width, at)]):
-            low[at] <<= WORD
-            width[at] <<= WORD
-            code[at] = (code[at] << WORD) | word[np.minimum(place[at], len(word) - 1)]
-            place[at] += 1
+        at = _settled(low[:live], width[:live])
+        while len(at):
+            a, w = low[at] << WORD, width[at] << WORD
+            again = _settled(a, w)
+            low[at], width[at] = a, w
+            next_word = place[at]
+            code[at] = (code[at] << WORD) | word.take(next_word, mode="clip")
+            place[at] = next_word + 1
+            at = at[again]
         runs[step, :live] = now
         model.learn(now, outcome)
     return runs.T.reshape(-1)[:n]
