@@ -393,6 +393,25 @@ def test_word_end_ids_equal_the_tokenizer_and_repeat_letter_runs():
     assert set(encode.known) - known == {"word"}
 
 
+def test_byte_level_ids_equal_the_tokenizer_and_repeat_letter_runs():
+    # Texts made up for the test: signs, digits, apostrophes, marks, other scripts and all kinds of white space, in any order.
+    parts = [*"aHz7T.,'\u2019!   \n\n\t\r\v\x1c\x7f\0\x85\xa0\u1681\u1680\u2003\u2028\u205f\u2060\u3000\u3042-|<>\u0301", *"\u00e9\u00d7\u0419\uac00\u00b2\U0001f600"]
+    parts += ["'s", "'VE", "don't", "the ", " the", "  ", " \n", "<|endoftext|>"]
+    draw = np.random.default_rng(4)
+    texts = [None, "", " ", *("".join(draw.choice(parts, n)) for n in draw.integers(1, 15, 5000))]
+    for plain in (False, True):
+        encode = WordEncoder(vocabulary("byte_bpe_50k.json"), plain, max_words=500)
+        whole = encode.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+        for encode.splits_signs in (True, False):
+            encode.known, encode.repeated = {}, set()
+            assert encode.encode(texts) == [np.array(e.ids, "<u4").tobytes() for e in whole]
+    encode = WordEncoder(vocabulary("byte_bpe_50k.json"))
+    encode.encode(["A word, other words."])
+    known = set(encode.known)
+    encode.encode(["A words, other, word.", "\u3042" * 101])
+    assert set(encode.known) == known
+
+
 def test_word_memory_is_bounded_and_keeps_repeated_words():
     encode = WordEncoder(vocabulary("byte_bpe_50k.json"), max_words=50)
     for i in range(12):
